@@ -132,17 +132,17 @@ def content_change(runs, missing_lines, fetch_log, landing, upload_log, origin)
     )
 
 
-def outcomes_from_plan(plan: DataFrame, origin: DataFrame, landing: DataFrame) -> DataFrame:
+def outcomes_from_plan(plan: DataFrame, answers: DataFrame, disk: DataFrame) -> DataFrame:
     """Outcome, status, checksum and detail of each planned entry.
 
-    Skipped decisions give outcome = decision and status 'skipped'; fetched entries take
-    the origin answer and become an error class ('failed'), or new/changed
+    ``answers`` holds the origin's answer per fetched url (url, http_status, failure,
+    length, checksum); ``disk`` the digest of the file already at each fetched rel_path
+    (rel_path, disk_checksum).  Skipped decisions give outcome = decision and status
+    'skipped'; fetched entries become an error class ('failed'), or new/changed
     ('downloaded') or unchanged ('skipped') against the file on disk.
     """
-    fetch_rows = plan.filter(F.col("decision") == "fetch")
-    answers = origin_answers(fetch_rows, origin)
-    disk = landing_digests(landing, fetch_rows)
-    joined = plan.join(answers, "url", "left").join(disk, "rel_path", "left")
+    answers = answers.select("url", "http_status", "failure", "length", "checksum")
+    joined = plan.join(answers, "url", "left").join(disk.select("rel_path", "disk_checksum"), "rel_path", "left")
     is_fetch = F.col("decision") == "fetch"
     ok = is_fetch & (F.col("http_status") == 200)
     outcome = (
@@ -170,7 +170,8 @@ def outcomes_from_plan(plan: DataFrame, origin: DataFrame, landing: DataFrame) -
 
 def fetch_outcomes_full(runs, missing_lines, fetch_log, landing, upload_log, origin) -> DataFrame:
     plan = fetch_plan_full(runs, missing_lines, fetch_log, landing, upload_log)
-    return outcomes_from_plan(plan, origin, landing)
+    fetch_rows = plan.filter(F.col("decision") == "fetch")
+    return outcomes_from_plan(plan, origin_answers(fetch_rows, origin), landing_digests(landing, fetch_rows))
 
 
 def fetch_outcomes(runs, missing_lines, fetch_log, landing, upload_log, origin) -> DataFrame:

@@ -68,10 +68,17 @@ def glob_exclude(runs: DataFrame, landing: DataFrame) -> DataFrame:
     return _matches(landing.select("rel_path"), _run_patterns(runs, "exclude"), whole_string_regex, subjects)
 
 
+def file_lengths(landing: DataFrame) -> DataFrame:
+    """rel_path, length of a landing table (with body) or a landing listing (with length)."""
+    if "length" in landing.columns:
+        return landing.select("rel_path", F.col("length").cast("long").alias("length"))
+    return landing.select("rel_path", F.length("body").cast("long").alias("length"))
+
+
 def publish_selection(runs: DataFrame, landing: DataFrame) -> DataFrame:
     """Files each run would publish: included and not excluded, with their length."""
     chosen = glob_include(runs, landing).join(glob_exclude(runs, landing), ["run_id", "rel_path"], "left_anti")
-    sizes = landing.select("rel_path", F.length("body").cast("long").alias("length"))
+    sizes = file_lengths(landing)
     return chosen.join(sizes, "rel_path").select("run_id", "rel_path", "length")
 
 
@@ -104,13 +111,20 @@ def decide_publish(files: DataFrame) -> DataFrame:
     )
 
 
-def publish_plan_full(runs: DataFrame, landing: DataFrame, upload_log: DataFrame) -> DataFrame:
-    """Selected files of every run with checksum, s3_key, ledger state, outcome and status."""
+def publish_plan_full(runs: DataFrame, landing: DataFrame, upload_log: DataFrame, digests: DataFrame | None = None) -> DataFrame:
+    """Selected files of every run with checksum, s3_key, ledger state, outcome and status.
+
+    ``digests`` (rel_path, checksum) may be given for a listing without bodies; by
+    default the selected files' bodies are hashed in the JVM.
+    """
     n = normalize_runs(runs).select("run_id", "data_root", "overwrite", "delete_after_upload", "prefix", "bucket")
     sel = publish_selection(runs, landing)
-    digests = landing.join(sel.select("rel_path").distinct(), "rel_path", "left_semi").select(
-        "rel_path", sha256_hex(F.col("body")).alias("checksum")
-    )
+    if digests is None:
+        digests = landing.join(sel.select("rel_path").distinct(), "rel_path", "left_semi").select(
+            "rel_path", sha256_hex(F.col("body")).alias("checksum")
+        )
+    else:
+        digests = digests.select("rel_path", "checksum")
     ledger = publish_ledger_for_runs(upload_log, runs).select(
         "data_root", "rel_path", F.col("checksum").alias("ledger_checksum"), F.lit(True).alias("_in")
     )
