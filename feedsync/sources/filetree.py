@@ -111,7 +111,7 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
                 rows = [i for i in found if i.type == pafs.FileType.File]
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "rel_path": [i.path[len(lbase) + 1 :] for i in rows],
+                        "rel_path": pa.array([i.path[len(lbase) + 1 :] for i in rows], pa.string()),
                         "length": pa.array([i.size for i in rows], pa.int64()),
                         "modified_at": pa.array([i.mtime for i in rows], pa.timestamp("us", tz="UTC")),
                     }
