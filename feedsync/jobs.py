@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedsync.operators import approx as _approx
+from feedsync.operators import availability as _availability
 from feedsync.operators import catalog as _catalog
 from feedsync.operators import coverage as _coverage
 from feedsync.operators import error_log as _errors
@@ -306,3 +307,8 @@ def feed_coverage(spark, folder) -> DataFrame:
 
 def latest_month_per_type(spark, folder) -> DataFrame:
     return _coverage.latest_month_per_type(_t(spark, folder).origin)
+
+
+def availability_model(spark, folder) -> DataFrame:
+    t = _t(spark, folder)
+    return _availability.availability_model(t.runs, t.origin, _records(t))

@@ -44,7 +44,7 @@ def error_detail_col(status: Column, failure: Column) -> Column:
         F.when(status == 404, F.lit("HTTP 404"))
         .when(status.isNotNull() & (status != 200), F.concat(F.lit("HTTP "), status.cast("string")))
         .when(status.isNull() & failure.isin(*NETWORK_FAILURES), failure)
-        .when(status.isNull(), F.concat(F.lit("Unexpected error: "), F.coalesce(failure, F.lit("None"))))
+        .when(status.isNull(), F.concat(F.lit("Unexpected error: "), failure))
     )
 
 
