@@ -33,10 +33,20 @@ def _error_record(line):
     return {"ok": True, **{f: obj[f] for f in ERROR_FIELDS}}
 
 
+def _frame(rows: list[dict], string_cols, other_cols=()) -> pd.DataFrame:
+    """Typed columns, so an all-null string column still converts to an Arrow string array."""
+    data = {c: pd.Series([r.get(c) for r in rows], dtype=pd.StringDtype()) for c in string_cols}
+    for c, dtype in other_cols:
+        data[c] = pd.Series([r.get(c) for r in rows], dtype=dtype)
+    return pd.DataFrame(data)
+
+
 @F.pandas_udf(ERROR_RECORD)
 def parse_error_line(lines: pd.Series) -> pd.DataFrame:
     """struct(ok, timestamp, type, url, detail) of a strict JSON error record."""
-    return pd.DataFrame([_error_record(x) for x in lines], columns=["ok", *ERROR_FIELDS])
+    rows = [_error_record(x) for x in lines]
+    frame = _frame(rows, ERROR_FIELDS, [("ok", bool)])
+    return frame[["ok", *ERROR_FIELDS]]
 
 
 ENTRY = StructType(
@@ -90,4 +100,4 @@ def _state_doc(kind, body):
 def parse_state_doc(kinds: pd.Series, bodies: pd.Series) -> pd.DataFrame:
     """struct(reason, entries) of a raw state document of the given kind."""
     rows = [_state_doc(k, b) for k, b in zip(kinds, bodies)]
-    return pd.DataFrame(rows, columns=["reason", "entries"])
+    return _frame(rows, ["reason"], [("entries", object)])

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsync.operators.ledgers import current_fetch_ledger
-from feedsync.session import ensure_utc, new_work_dir
+from feedsync.session import new_work_dir, prepare_session
 from feedsync.sources.filetree import join, list_tree, resolve, write_files
 from feedsync.sources.objectstore import ObjectStore
 
@@ -38,7 +38,7 @@ ERROR_SCHEMA = "timestamp string, type string, url string, detail string"
 
 class Workspace:
     def __init__(self, spark: SparkSession, root: str):
-        ensure_utc(spark)
+        prepare_session(spark)
         self.spark = spark
         self.root = root.rstrip("/")
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +26,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
+    prepare_session(spark)
     return spark
 
 
@@ -55,3 +59,39 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared folder."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``feedsync`` importable in Python workers on every executor.
+
+    The package is zipped into the shared folder once per application and added with
+    ``addPyFile``; UDFs and ``mapInArrow`` functions defined in the package then resolve
+    on executors whatever their working directory.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    from feedsync.sources.filetree import resolve
+
+    pkg = Path(__file__).resolve().parent
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for f in sorted(pkg.rglob("*")):
+            if f.suffix in (".py", ".sql") and "__pycache__" not in f.parts:
+                zf.write(f, f"feedsync/{f.relative_to(pkg).as_posix()}")
+    target = f"{shared_dir(spark)}/feedsync-package-{uuid.uuid4().hex[:8]}.zip"
+    fs, path = resolve(target)
+    with fs.open_output_stream(path) as out:
+        out.write(buf.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """UTC session time zone and the package on executors: every job starts here."""
+    ensure_utc(spark)
+    ship_package(spark)

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedsync.session import ensure_utc
+from feedsync.session import prepare_session
 
 TABLE_NAMES = (
     "sync_runs",
@@ -36,7 +36,7 @@ class SyncTables:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        ensure_utc(spark)
+        prepare_session(spark)
         self.spark = spark
         self.folder = folder
 

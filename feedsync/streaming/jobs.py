@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedsync.operators.known_missing import known_missing_set
 from feedsync.operators.ledgers import current_publish_ledger, upload_rows_under
-from feedsync.session import ensure_utc, new_work_dir
+from feedsync.session import new_work_dir, prepare_session
 from feedsync.sources.objectstore import ObjectStore
 from feedsync.sources.tables import SyncTables
 from feedsync.streaming import streams as S
@@ -22,7 +22,7 @@ def _dirs(spark: SparkSession, label: str) -> tuple[str, str]:
 
 def error_stream_known_missing(spark, folder) -> DataFrame:
     """The known-missing set kept current from the error log read as a stream."""
-    ensure_utc(spark)
+    prepare_session(spark)
     sink, ckpt = _dirs(spark, "stream-known-missing")
     lines = S.table_stream(spark, folder, "error_lines")
     S.run_to_end(S.known_missing_stream(lines, sink, ckpt))
@@ -32,7 +32,7 @@ def error_stream_known_missing(spark, folder) -> DataFrame:
 
 def error_stream_counts(spark, folder) -> DataFrame:
     """Errors per UTC hour and type, counted continuously from the error log stream."""
-    ensure_utc(spark)
+    prepare_session(spark)
     sink, ckpt = _dirs(spark, "stream-error-counts")
     S.run_to_end(S.error_counts_stream(S.table_stream(spark, folder, "error_lines"), sink, ckpt))
     return S.error_counts_current(spark, sink)
@@ -40,7 +40,7 @@ def error_stream_counts(spark, folder) -> DataFrame:
 
 def fetch_ledger_stream_current(spark, folder) -> DataFrame:
     """url -> checksum kept current from the fetch-ledger log read as a stream."""
-    ensure_utc(spark)
+    prepare_session(spark)
     sink, ckpt = _dirs(spark, "stream-fetch-ledger")
     log = S.table_stream(spark, folder, "fetch_ledger_log")
     S.run_to_end(S.latest_per_key_stream(log, "url", ["saved_at", "checksum"], [], sink, ckpt))
@@ -50,7 +50,7 @@ def fetch_ledger_stream_current(spark, folder) -> DataFrame:
 
 def upload_ledger_stream_current(spark, folder) -> DataFrame:
     """local_path -> upload kept current from the upload-ledger log read as a stream."""
-    ensure_utc(spark)
+    prepare_session(spark)
     sink, ckpt = _dirs(spark, "stream-upload-ledger")
     log = S.table_stream(spark, folder, "upload_ledger_log")
     order, values = ["recorded_at", "checksum", "s3_key"], []
@@ -63,7 +63,7 @@ def upload_ledger_stream_current(spark, folder) -> DataFrame:
 
 def landing_stream_publish(spark, folder, root: str = "/srv/landing", bucket: str = "trip-archive", prefix: str = "data") -> DataFrame:
     """Publish landing files as they arrive and return the upload ledger afterwards."""
-    ensure_utc(spark)
+    prepare_session(spark)
     base = new_work_dir(spark, "stream-landing-publish")
     t = SyncTables(spark, folder)
     initial = current_publish_ledger(upload_rows_under(t.upload_log, root), keys=("rel_path",))
