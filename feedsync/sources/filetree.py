@@ -117,8 +117,9 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
                     }
                 )
 
-    dir_df = spark.createDataFrame([(d,) for d in dirs], "dir string")
-    dir_df = dir_df.repartition(min(len(dirs), spark.sparkContext.defaultParallelism))
+    # One row per top-level directory, spread over tasks without a shuffle.
+    n = min(len(dirs), spark.sparkContext.defaultParallelism)
+    dir_df = spark.range(0, len(dirs), 1, n).select(F.element_at(F.array(*[F.lit(d) for d in dirs]), F.col("id").cast("int") + 1).alias("dir"))
     return root_files.unionByName(dir_df.mapInArrow(list_dirs, LISTING_SCHEMA))
 
 
