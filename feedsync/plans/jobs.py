@@ -14,13 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsync.functions.content import content_type_col, sha256_hex
+from feedsync.functions.json_docs import parse_error_line
+from feedsync.operators import fetch_planning as _fp
 from feedsync.operators import fetching as _fetching
 from feedsync.operators.catalog import entry_naming
+from feedsync.operators.error_log import RECORD_COLUMNS, iso_instant
 from feedsync.operators.ledgers import DEFAULT_AS_OF, current_fetch_ledger, current_publish_ledger, upload_rows_under
 from feedsync.operators.objects import DATA_PREFIX
 from feedsync.plans.ingest import INGEST_COLUMNS, ingest
 from feedsync.plans.publish import PUBLISH_COLUMNS, publish
-from feedsync.plans.workspace import Workspace
+from feedsync.plans.workspace import Workspace, run_clock
+from feedsync.session import new_work_dir
 from feedsync.sources.filetree import read_files
 from feedsync.sources.origin import TableOrigin
 from feedsync.sources.tables import SyncTables
@@ -91,6 +95,61 @@ def known_missing_add(spark, folder) -> DataFrame:
     return ws.known_missing()
 
 
+def fetch_files(spark, folder) -> DataFrame:
+    """Fetch every URL any run plans to fetch, staging the bytes on shared storage.
+
+    Each URL is fetched once however many runs plan it; a failed URL is a row, not a
+    failed job.  Returns url, http_status, failure, length and checksum of each answer.
+    """
+    t = SyncTables(spark, folder)
+    plan = _fp.fetch_plan(t.runs, t.missing_lines, t.fetch_log, t.landing, t.upload_log)
+    staged = TableOrigin(t.origin).fetch(plan.filter(F.col("decision") == "fetch").select("url"), new_work_dir(spark, "fetch-staging"))
+    return staged.select("url", "http_status", "failure", "length", "checksum")
+
+
+def known_missing_forget(spark, folder) -> DataFrame:
+    """Forget known-missing URLs the origin now serves (status 200) and persist the set."""
+    t, ws = loaded_workspace(spark, folder)
+    served = t.origin.filter(F.col("http_status") == 200).select("url")
+    ws.write_known_missing(ws.known_missing().join(served, "url", "left_anti"), "forget-served")
+    return ws.known_missing()
+
+
+def stale_ledger(spark, folder) -> DataFrame:
+    """Entries in the ledger whose file is gone; '' is recorded for them unless current."""
+    t, ws = loaded_workspace(spark, folder)
+    stale = _fp.stale_ledger(t.runs, t.fetch_log, t.landing, t.missing_lines)
+    path = f"{ws.run_path('stale-markers')}/stale"
+    stale.write.mode("overwrite").parquet(path)
+    stale = spark.read.parquet(path)
+    current = ws.fetch_ledger()
+    marks = stale.select("url").distinct().join(current.filter(F.col("checksum") == ""), "url", "left_anti")
+    clock = run_clock(previous=ws.last_write())
+    ws.append_fetch_log(marks.select("url", F.lit("").alias("checksum"), F.lit(clock).cast("timestamp").alias("saved_at")), "stale-markers")
+    return stale
+
+
+def error_log_scan(spark, folder) -> DataFrame:
+    """Typed records of the raw error-log lines; lines that do not parse are written to a
+    quarantine table with their entry_id and reason."""
+    t = SyncTables(spark, folder)
+    base = new_work_dir(spark, "error-log-scan")
+    parsed = t.error_lines.select(
+        "entry_id", "log_file", "line_no", "line", parse_error_line(F.col("line")).alias("r")
+    ).withColumn("logged_at", iso_instant(F.col("r.timestamp")))
+    parsed.write.mode("overwrite").parquet(f"{base}/parsed")
+    parsed = spark.read.parquet(f"{base}/parsed")
+    good = F.col("r.ok") & F.col("logged_at").isNotNull()
+    reason = F.when(~F.col("r.ok"), F.lit("unparseable")).otherwise(F.lit("bad_timestamp"))
+    parsed.filter(~good).select("entry_id", "log_file", "line_no", "line", reason.alias("reason")).write.mode(
+        "overwrite"
+    ).parquet(f"{base}/quarantine")
+    return parsed.filter(good).select(
+        "entry_id", "log_file", "line_no", "logged_at",
+        F.col("r.type").alias("type"), F.col("r.url").alias("url"), F.col("r.detail").alias("detail"),
+    ).select(*RECORD_COLUMNS)
+
+
 def ledger_compact(spark, folder) -> DataFrame:
     """Write the compacted fetch ledger as a new table and read it back."""
     t, ws = loaded_workspace(spark, folder)
@@ -186,7 +245,7 @@ def run_history_replay(spark, folder, root: str = "/srv/landing") -> DataFrame:
 
 
 __all__ = [
-    "ingest_run", "land_files", "fetch_ledger_upsert", "error_log", "fetch_ledger_reset", "known_missing_add",
+    "fetch_files", "known_missing_forget", "stale_ledger", "error_log_scan", "ingest_run", "land_files", "fetch_ledger_upsert", "error_log", "fetch_ledger_reset", "known_missing_add",
     "ledger_compact", "publish_run", "publish_ledger_upsert", "delete_published", "object_put", "sync_run",
     "run_history_replay",
 ]

@@ -153,6 +153,19 @@ class Workspace:
     def fetch_ledger(self, exclude_writer: str | None = None) -> DataFrame:
         return current_fetch_ledger(self.fetch_log(exclude_writer))
 
+    def last_write(self) -> datetime | None:
+        """Latest timestamp written to any ledger log or reset, so new writes sort after it."""
+        stamps = [
+            self._read_log(self.fetch_log_path, FETCH_LOG_SCHEMA).agg(F.max("saved_at")),
+            self._read_log(self.resets_path, RESET_SCHEMA).agg(F.max("reset_at")),
+            self._read_log(self.upload_log_path, UPLOAD_LOG_SCHEMA).agg(F.max("recorded_at")),
+        ]
+        row = stamps[0].union(stamps[1]).union(stamps[2]).agg(F.max(F.col(stamps[0].columns[0]))).first()
+        value = row[0] if row else None
+        if value is not None and value.tzinfo is None:
+            value = value.replace(tzinfo=timezone.utc)
+        return value
+
     def upload_log(self, exclude_writer: str | None = None) -> DataFrame:
         return self._read_log(self.upload_log_path, UPLOAD_LOG_SCHEMA, exclude_writer)
 

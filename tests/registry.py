@@ -6,7 +6,7 @@ from feedsync.streaming import jobs as stream_jobs
 
 
 def job(name: str):
-    for module in (jobs, effect_jobs, stream_jobs):
+    for module in (effect_jobs, stream_jobs, jobs):
         f = getattr(module, name, None)
         if callable(f):
             return f
