@@ -8,6 +8,6 @@ from feedsync.streaming import jobs as stream_jobs
 def job(name: str):
     for module in (effect_jobs, stream_jobs, jobs):
         f = getattr(module, name, None)
-        if callable(f):
+        if callable(f) and getattr(f, "__module__", None) == module.__name__:
             return f
     raise KeyError(name)
