@@ -36,21 +36,41 @@ UPLOAD_LOG_SCHEMA = "local_path string, s3_key string, checksum string, recorded
 ERROR_SCHEMA = "timestamp string, type string, url string, detail string"
 
 
+MARKER = "_FEEDSYNC_WORKSPACE"
+
+
+class NotAWorkspace(ValueError):
+    """A root that ``Workspace.create`` did not make: nothing there is changed."""
+
+
 class Workspace:
-    def __init__(self, spark: SparkSession, root: str):
+    """A workspace root made by ``Workspace.create``.
+
+    Steps that remove or replace files (landing backups, temp cleanup, source deletion
+    after upload, orphan object deletion) only act under a root that carries the
+    workspace marker, so they never touch a folder the library did not create.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, _new: bool = False):
         prepare_session(spark)
         self.spark = spark
         self.root = root.rstrip("/")
+        if not _new and not self.has(f"{self.root}/{MARKER}"):
+            raise NotAWorkspace(f"{self.root} was not created as a workspace")
 
     # --- construction ----------------------------------------------------------------
 
     @classmethod
     def create(cls, spark: SparkSession, root: str | None = None) -> "Workspace":
         """A new, empty workspace (under the session's shared folder unless given)."""
-        ws = cls(spark, root or new_work_dir(spark, "workspace"))
+        ws = cls(spark, root or new_work_dir(spark, "workspace"), _new=True)
         fs, base = resolve(ws.root)
+        info = fs.get_file_info(base)
+        if info.type != pafs.FileType.NotFound and fs.get_file_info(pafs.FileSelector(base)):
+            raise NotAWorkspace(f"{ws.root} exists and is not empty")
         for sub in ("landing", "objects", "state", "runs"):
             fs.create_dir(join(base, sub), recursive=True)
+        ws.put_marker(f"{ws.root}/{MARKER}", {"created_by": "feedsync"})
         return ws
 
     def import_tables(self, tables, writer: str = "import") -> "Workspace":
