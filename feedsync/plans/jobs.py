@@ -126,6 +126,7 @@ def stale_ledger(spark, folder) -> DataFrame:
     marks = stale.select("url").distinct().join(current.filter(F.col("checksum") == ""), "url", "left_anti")
     clock = run_clock(previous=ws.last_write())
     ws.append_fetch_log(marks.select("url", F.lit("").alias("checksum"), F.lit(clock).cast("timestamp").alias("saved_at")), "stale-markers")
+    ws.note_write(clock)
     return stale
 
 

@@ -82,6 +82,10 @@ class Workspace:
         self.write_known_missing_lines(tables.missing_lines.orderBy("line_id").select("line"), writer)
         raw = tables.error_lines.orderBy("log_file", "line_no").select(F.col("line").alias("value"))
         raw.write.mode("overwrite").text(f"{self.errors_path}/w={writer}-raw")
+        latest = self.fetch_log().select(F.col("saved_at").alias("ts")).unionByName(
+            self.upload_log().select(F.col("recorded_at").alias("ts"))
+        ).agg(F.max("ts")).first()[0]
+        self.note_write(latest)
         return self
 
     # --- paths -------------------------------------------------------------------------
@@ -162,29 +166,53 @@ class Workspace:
         self.spark.createDataFrame([(reset_at,)], RESET_SCHEMA).write.mode("overwrite").parquet(
             f"{self.resets_path}/w={writer}"
         )
+        self.note_write(reset_at)
+        last = self.last_reset()
+        if last is None or reset_at > last:
+            self.put_marker(self.reset_marker_path, {"last": reset_at.isoformat()})
+
+    @property
+    def reset_marker_path(self) -> str:
+        return f"{self.root}/state/_LAST_RESET.json"
+
+    def last_reset(self) -> datetime | None:
+        """The latest recorded full-mode reset (kept in a marker next to the resets log)."""
+        m = self.read_marker(self.reset_marker_path)
+        return datetime.fromisoformat(m["last"]) if m and m.get("last") else None
 
     def fetch_log(self, exclude_writer: str | None = None) -> DataFrame:
-        """Fetch-ledger writes that count: those after the latest recorded reset."""
+        """Fetch-ledger writes that count: those after the latest recorded reset.
+
+        ``exclude_writer`` leaves out one writer's own rows (a restarted run plans as if
+        its earlier attempt had written nothing).
+        """
         log = self._read_log(self.fetch_log_path, FETCH_LOG_SCHEMA, exclude_writer)
-        resets = self._read_log(self.resets_path, RESET_SCHEMA, exclude_writer)
-        last = resets.agg(F.max("reset_at")).first()[0]
-        return log if last is None else log.filter(F.col("saved_at") > F.lit(last))
+        last = self.last_reset()
+        return log if last is None else log.filter(F.col("saved_at") > F.lit(last).cast("timestamp"))
 
     def fetch_ledger(self, exclude_writer: str | None = None) -> DataFrame:
         return current_fetch_ledger(self.fetch_log(exclude_writer))
 
+    @property
+    def clock_path(self) -> str:
+        return f"{self.root}/state/_CLOCK.json"
+
     def last_write(self) -> datetime | None:
-        """Latest timestamp written to any ledger log or reset, so new writes sort after it."""
-        stamps = [
-            self._read_log(self.fetch_log_path, FETCH_LOG_SCHEMA).agg(F.max("saved_at")),
-            self._read_log(self.resets_path, RESET_SCHEMA).agg(F.max("reset_at")),
-            self._read_log(self.upload_log_path, UPLOAD_LOG_SCHEMA).agg(F.max("recorded_at")),
-        ]
-        row = stamps[0].union(stamps[1]).union(stamps[2]).agg(F.max(F.col(stamps[0].columns[0]))).first()
-        value = row[0] if row else None
-        if value is not None and value.tzinfo is None:
-            value = value.replace(tzinfo=timezone.utc)
-        return value
+        """Latest timestamp written to any ledger log or reset, so new writes sort after it.
+
+        Kept in a small clock file updated with every write, so no log is scanned.
+        """
+        clock = self.read_marker(self.clock_path)
+        return datetime.fromisoformat(clock["last"]) if clock and clock.get("last") else None
+
+    def note_write(self, ts: datetime | None) -> None:
+        if ts is None:
+            return
+        if ts.tzinfo is None:
+            ts = ts.replace(tzinfo=timezone.utc)
+        last = self.last_write()
+        if last is None or ts > last:
+            self.put_marker(self.clock_path, {"last": ts.isoformat()})
 
     def upload_log(self, exclude_writer: str | None = None) -> DataFrame:
         return self._read_log(self.upload_log_path, UPLOAD_LOG_SCHEMA, exclude_writer)
