@@ -22,6 +22,7 @@ from feedsync.operators import objects as _objects
 from feedsync.operators import runs as _runs
 from feedsync.operators import selection as _selection
 from feedsync.operators import state_docs as _state_docs
+from feedsync.operators import volume as _volume
 from feedsync.operators.catalog import CATALOG_COLUMNS, NAMED_COLUMNS
 from feedsync.sources.tables import SyncTables
 
@@ -312,3 +313,7 @@ def latest_month_per_type(spark, folder) -> DataFrame:
 def availability_model(spark, folder) -> DataFrame:
     t = _t(spark, folder)
     return _availability.availability_model(t.runs, t.origin, _records(t))
+
+
+def transfer_volume(spark, folder) -> DataFrame:
+    return _volume.transfer_volume(*_fetch_args(_t(spark, folder)))
