@@ -72,8 +72,17 @@ def storage_by_type(landing: DataFrame) -> DataFrame:
 
 
 def duplicate_content(landing: DataFrame) -> DataFrame:
-    """Files whose bytes equal another file's, grouped by digest (paths do not matter)."""
-    digests = landing.select("rel_path", sha256_hex(F.col("body")).alias("checksum"))
+    """Files whose bytes equal another file's, grouped by digest (paths do not matter).
+
+    The digests are checkpointed to the shared folder, so every body is read and hashed
+    once although the digests feed both the group counts and the join back to paths.
+    The counts are partial-aggregated, and a digest shared by a third of all files (say,
+    empty files) is split by AQE's skew handling in the join back.
+    """
+    from feedsync.session import shared_dir
+
+    shared_dir(landing.sparkSession)
+    digests = landing.select("rel_path", sha256_hex(F.col("body")).alias("checksum")).checkpoint(eager=True)
     counts = digests.groupBy("checksum").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2)
     return digests.join(counts, "checksum").select("rel_path", "checksum", "copies")
 

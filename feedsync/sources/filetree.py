@@ -219,7 +219,13 @@ def delete_files(paths: DataFrame, root: str) -> DataFrame:
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread transfer rows over tasks by a hash of the path; the task count also caps the
-    number of concurrent transfers."""
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n, F.col("rel_path") if "rel_path" in df.columns else F.col(df.columns[0]))
+    """Spread transfer rows over tasks: one file per task up to a cap (4 x the cluster's
+    parallelism), by range over the unique path so every task gets about as many files.
+
+    The task count also caps the number of transfers in flight against a remote store.
+    """
+    key = F.col("rel_path") if "rel_path" in df.columns else F.col(df.columns[0])
+    if partitions is None:
+        cap = 4 * df.sparkSession.sparkContext.defaultParallelism
+        partitions = max(1, min(df.count(), cap))
+    return df.repartitionByRange(partitions, key)
