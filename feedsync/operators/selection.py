@@ -35,7 +35,8 @@ def _maybe_broadcast(df: DataFrame) -> DataFrame:
 
 def _matches(files: DataFrame, run_patterns: DataFrame, to_regex, subjects) -> DataFrame:
     """(run_id, rel_path) for every run with a pattern matching one of ``subjects``."""
-    patterns = [r["pattern"] for r in run_patterns.select("pattern").distinct().collect()]
+    distinct = run_patterns.select("pattern").distinct().limit(MAX_DISTINCT_PATTERNS + 1)
+    patterns = [r["pattern"] for r in distinct.collect()]
     if len(patterns) > MAX_DISTINCT_PATTERNS:
         raise ValueError(f"{len(patterns)} distinct glob patterns exceed {MAX_DISTINCT_PATTERNS}")
     if not patterns:
