@@ -152,11 +152,9 @@ def error_log_scan(spark, folder) -> DataFrame:
 
 
 def ledger_compact(spark, folder) -> DataFrame:
-    """Write the compacted fetch ledger as a new table and read it back."""
+    """Compact the fetch-ledger log into one current row per url and read it back."""
     t, ws = loaded_workspace(spark, folder)
-    path = f"{ws.root}/state/fetch_ledger_compact"
-    current_fetch_ledger(ws.fetch_log()).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return ws.compact_fetch_ledger()
 
 
 # --- publish ----------------------------------------------------------------------------

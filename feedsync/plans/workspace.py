@@ -145,13 +145,16 @@ class Workspace:
 
     # --- logs ----------------------------------------------------------------------------
 
-    def _read_log(self, path: str, schema: str, exclude_writer: str | None = None) -> DataFrame:
+    def _read_log(self, path: str, schema: str, exclude_writer: str | None = None, keep_writer: bool = False) -> DataFrame:
+        """Rows of every writer folder of a log (with the writer in ``w`` if asked)."""
+        cols = schema if keep_writer else schema + ", w string"
         if not self.has(path):
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.option("basePath", path).schema(schema + ", w string").parquet(path)
+            df = self.spark.createDataFrame([], cols)
+        else:
+            df = self.spark.read.option("basePath", path).schema(cols).parquet(path)
         if exclude_writer is not None:
             df = df.filter(F.col("w") != exclude_writer)
-        return df.drop("w")
+        return df if keep_writer else df.drop("w")
 
     def append_fetch_log(self, rows: DataFrame, writer: str) -> None:
         rows.select("url", "checksum", "saved_at").write.mode("overwrite").parquet(f"{self.fetch_log_path}/w={writer}")
@@ -180,13 +183,43 @@ class Workspace:
         m = self.read_marker(self.reset_marker_path)
         return datetime.fromisoformat(m["last"]) if m and m.get("last") else None
 
+    @property
+    def compaction_marker_path(self) -> str:
+        return f"{self.root}/state/_FETCH_COMPACTION.json"
+
+    def _covered_writers(self) -> list[str]:
+        m = self.read_marker(self.compaction_marker_path)
+        return m["covers"] if m else []
+
+    def compact_fetch_ledger(self, writer: str = "compact") -> DataFrame:
+        """Write the current fetch ledger as one writer folder that replaces all others.
+
+        The compact rows are written first; one small marker then names the writers they
+        cover, so a reader sees either the old log or the compact table, never a mix, and
+        later runs only add their own writers on top.  Covered folders stay in place.
+        """
+        fs, base = resolve(self.fetch_log_path)
+        if fs.get_file_info(base).type != pafs.FileType.Directory:
+            return self.fetch_ledger()
+        names = [i.base_name for i in fs.get_file_info(pafs.FileSelector(base)) if i.type == pafs.FileType.Directory]
+        writers = [n[2:] for n in names if n.startswith("w=")]
+        target = f"{writer}-{len(writers):05d}"
+        self.fetch_ledger().write.mode("overwrite").parquet(f"{self.fetch_log_path}/w={target}")
+        self.put_marker(self.compaction_marker_path, {"compact": target, "covers": sorted(set(writers))})
+        return self.spark.read.parquet(f"{self.fetch_log_path}/w={target}")
+
     def fetch_log(self, exclude_writer: str | None = None) -> DataFrame:
-        """Fetch-ledger writes that count: those after the latest recorded reset.
+        """Fetch-ledger writes that count: those after the latest recorded reset, read from
+        the latest compaction and the writers added after it.
 
         ``exclude_writer`` leaves out one writer's own rows (a restarted run plans as if
         its earlier attempt had written nothing).
         """
-        log = self._read_log(self.fetch_log_path, FETCH_LOG_SCHEMA, exclude_writer)
+        log = self._read_log(self.fetch_log_path, FETCH_LOG_SCHEMA + ", w string", exclude_writer, keep_writer=True)
+        covered = self._covered_writers()
+        if covered:
+            log = log.filter(~F.col("w").isin(*covered))
+        log = log.drop("w")
         last = self.last_reset()
         return log if last is None else log.filter(F.col("saved_at") > F.lit(last).cast("timestamp"))
 

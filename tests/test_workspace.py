@@ -23,3 +23,22 @@ def test_foreign_roots_are_refused(spark, tmp_path):
 def test_object_keys_round_trip(key):
     assert decode_key(encode_key(key)) == key
     assert "//" not in encode_key(key)
+
+
+def test_compaction_keeps_the_current_view(spark, tmp_path):
+    from datetime import datetime, timedelta, timezone
+
+    t0 = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    ws = Workspace.create(spark, str(tmp_path / "ws"))
+    schema = "url string, checksum string, saved_at timestamp"
+    ws.append_fetch_log(spark.createDataFrame([("u1", "a", t0), ("u1", "b", t0 + timedelta(1)), ("u2", None, t0)], schema), "w1")
+    ws.append_fetch_log(spark.createDataFrame([("u2", "", t0 + timedelta(2)), ("u3", "c", t0)], schema), "w2")
+    before = sorted(map(tuple, ws.fetch_ledger().collect()))
+    compact = ws.compact_fetch_ledger()
+    assert sorted(map(tuple, compact.select("url", "checksum", "saved_at").collect())) == before
+    assert sorted(map(tuple, ws.fetch_ledger().collect())) == before
+    again = ws.compact_fetch_ledger()
+    assert sorted(map(tuple, again.select("url", "checksum", "saved_at").collect())) == before
+    ws.append_fetch_log(spark.createDataFrame([("u3", "d", t0 + timedelta(3))], schema), "w3")
+    after = {r.url: r.checksum for r in ws.fetch_ledger().collect()}
+    assert after == {"u1": "b", "u2": "", "u3": "d"}
