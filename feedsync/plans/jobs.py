@@ -19,7 +19,7 @@ from feedsync.operators import fetch_planning as _fp
 from feedsync.operators import fetching as _fetching
 from feedsync.operators.catalog import entry_naming
 from feedsync.operators.error_log import RECORD_COLUMNS, iso_instant
-from feedsync.operators.ledgers import DEFAULT_AS_OF, current_fetch_ledger, current_publish_ledger, upload_rows_under
+from feedsync.operators.ledgers import DEFAULT_AS_OF, current_publish_ledger, upload_rows_under
 from feedsync.operators.objects import DATA_PREFIX
 from feedsync.plans.ingest import INGEST_COLUMNS, ingest
 from feedsync.plans.publish import PUBLISH_COLUMNS, publish
