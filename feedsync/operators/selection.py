@@ -112,14 +112,21 @@ def decide_publish(files: DataFrame) -> DataFrame:
     )
 
 
-def publish_plan_full(runs: DataFrame, landing: DataFrame, upload_log: DataFrame, digests: DataFrame | None = None) -> DataFrame:
+def publish_plan_full(
+    runs: DataFrame,
+    landing: DataFrame,
+    upload_log: DataFrame,
+    digests: DataFrame | None = None,
+    selection: DataFrame | None = None,
+) -> DataFrame:
     """Selected files of every run with checksum, s3_key, ledger state, outcome and status.
 
     ``digests`` (rel_path, checksum) may be given for a listing without bodies; by
-    default the selected files' bodies are hashed in the JVM.
+    default the selected files' bodies are hashed in the JVM.  ``selection`` (run_id,
+    rel_path, length) may be given when it is already computed.
     """
     n = normalize_runs(runs).select("run_id", "data_root", "overwrite", "delete_after_upload", "prefix", "bucket")
-    sel = publish_selection(runs, landing)
+    sel = selection if selection is not None else publish_selection(runs, landing)
     if digests is None:
         digests = landing.join(sel.select("rel_path").distinct(), "rel_path", "left_semi").select(
             "rel_path", sha256_hex(F.col("body")).alias("checksum")
