@@ -317,3 +317,8 @@ def availability_model(spark, folder) -> DataFrame:
 
 def transfer_volume(spark, folder) -> DataFrame:
     return _volume.transfer_volume(*_fetch_args(_t(spark, folder)))
+
+
+def origin_revisions(spark, folder) -> DataFrame:
+    t = _t(spark, folder)
+    return _coverage.origin_revisions(t.landing, t.origin)

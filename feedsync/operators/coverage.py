@@ -55,3 +55,37 @@ def latest_month_per_type(origin: DataFrame, base_url: str = DEFAULT_BASE_URL) -
         F.max(F.struct(F.col("d.year").alias("year"), F.col("d.month").alias("month"), "last_modified")).alias("m")
     )
     return latest.select("data_type", F.col("m.year").alias("year"), F.col("m.month").alias("month"), F.col("m.last_modified").alias("last_modified"))
+
+
+def origin_revisions(landing: DataFrame, origin: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Landed data files the origin has revised since they were landed.
+
+    A file that is in the fetch ledger and on disk is never fetched again, so a revision
+    published later at the origin goes unnoticed.  For every landing file at exactly
+    TYPE/<data file name of TYPE> whose URL answers 200 with a last_modified after the
+    file's modified_at: rel_path, url, landed_at, revised_at, and whether the origin's
+    bytes differ from the landed ones.  Only those files' bodies are hashed.
+    """
+    from feedsync.functions.content import sha256_hex
+    from feedsync.operators.landing import own_dir_data_file
+
+    prefix = base_url.rstrip("/") + "/"
+    files = landing.select(
+        "rel_path", F.col("modified_at").alias("landed_at"), own_dir_data_file(F.col("rel_path")).alias("d")
+    ).filter(F.col("d").isNotNull())
+    files = files.withColumn("url", F.concat(F.lit(prefix), F.regexp_extract("rel_path", r"([^/]*)\z", 1)))
+    served = origin.filter(F.col("http_status") == 200).select("url", F.col("last_modified").alias("revised_at"))
+    revised = files.join(served, "url").filter(F.col("revised_at") > F.col("landed_at")).select(
+        "rel_path", "url", "landed_at", "revised_at"
+    )
+    origin_digest = origin.join(revised.select("url"), "url", "left_semi").select(
+        "url", sha256_hex(F.col("body")).alias("origin_checksum")
+    )
+    landed_digest = landing.join(revised.select("rel_path"), "rel_path", "left_semi").select(
+        "rel_path", sha256_hex(F.col("body")).alias("landed_checksum")
+    )
+    return (
+        revised.join(origin_digest, "url")
+        .join(landed_digest, "rel_path")
+        .select("rel_path", "url", "landed_at", "revised_at", (F.col("origin_checksum") != F.col("landed_checksum")).alias("changed"))
+    )

@@ -50,7 +50,7 @@ def stale_temp_files(landing: DataFrame) -> DataFrame:
     )
 
 
-def _data_file_of_own_dir(rel_path: F.Column) -> F.Column:
+def own_dir_data_file(rel_path: F.Column) -> F.Column:
     """struct(data_type, year, month) when rel_path is exactly TYPE/<data file name of TYPE>."""
     parsed = parse_data_file_name(basename_col(rel_path))
     expected = F.concat(parsed["data_type"], F.lit("/"), basename_col(rel_path))
@@ -62,7 +62,7 @@ def storage_by_type(landing: DataFrame) -> DataFrame:
     df = landing.select(
         top_dir_col(F.col("rel_path")).alias("dir"),
         F.length("body").cast("long").alias("len"),
-        _data_file_of_own_dir(F.col("rel_path")).alias("df"),
+        own_dir_data_file(F.col("rel_path")).alias("df"),
     )
     return df.groupBy("dir").agg(
         F.count(F.lit(1)).alias("files"),
@@ -90,7 +90,7 @@ def duplicate_content(landing: DataFrame) -> DataFrame:
 def month_gaps(landing: DataFrame) -> DataFrame:
     """Months missing strictly between each type's earliest and latest landed month."""
     landed = (
-        landing.select(_data_file_of_own_dir(F.col("rel_path")).alias("d"))
+        landing.select(own_dir_data_file(F.col("rel_path")).alias("d"))
         .filter(F.col("d").isNotNull() & F.col("d.month").between(1, 12))
         .select(F.col("d.data_type").alias("data_type"), (F.col("d.year") * 12 + F.col("d.month") - 1).alias("m"))
         .distinct()
