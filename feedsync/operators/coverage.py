@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsync.functions.content import sha256_hex
+from feedsync.functions.keyed import facts_for_keys
 from feedsync.functions.naming import DEFAULT_BASE_URL, parse_data_file_name
 from feedsync.operators.landing import own_dir_data_file
 from feedsync.operators.catalog import entry_naming
@@ -77,12 +78,8 @@ def origin_revisions(landing: DataFrame, origin: DataFrame, base_url: str = DEFA
     revised = files.join(served, "url").filter(F.col("revised_at") > F.col("landed_at")).select(
         "rel_path", "url", "landed_at", "revised_at"
     )
-    origin_digest = origin.join(revised.select("url"), "url", "left_semi").select(
-        "url", sha256_hex(F.col("body")).alias("origin_checksum")
-    )
-    landed_digest = landing.join(revised.select("rel_path"), "rel_path", "left_semi").select(
-        "rel_path", sha256_hex(F.col("body")).alias("landed_checksum")
-    )
+    origin_digest = facts_for_keys(origin, revised, "url", [sha256_hex(F.col("body")).alias("origin_checksum")])
+    landed_digest = facts_for_keys(landing, revised, "rel_path", [sha256_hex(F.col("body")).alias("landed_checksum")])
     return (
         revised.join(origin_digest, "url")
         .join(landed_digest, "rel_path")

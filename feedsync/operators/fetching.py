@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsync.functions.content import sha256_hex
+from feedsync.functions.keyed import facts_for_keys
 from feedsync.operators.catalog import entry_naming
 from feedsync.operators.fetch_planning import fetch_plan_full
 
@@ -56,7 +57,6 @@ def origin_answers(urls: DataFrame, origin: DataFrame, keep_body: bool = False)
     """
     wanted = urls.select("url").distinct()
     cols = [
-        F.col("url"),
         F.col("http_status"),
         F.col("failure"),
         F.when(F.col("http_status") == 200, F.length("body").cast("long")).alias("length"),
@@ -64,7 +64,9 @@ def origin_answers(urls: DataFrame, origin: DataFrame, keep_body: bool = False)
     ]
     if keep_body:
         cols.append(F.when(F.col("http_status") == 200, F.col("body")).alias("body"))
-    answered = origin.join(wanted, "url", "left_semi").select(*cols)
+        answered = origin.join(wanted, "url", "left_semi").select("url", *cols)
+    else:
+        answered = facts_for_keys(origin, wanted, "url", cols)
     unanswered = wanted.join(origin.select("url"), "url", "left_anti").select(
         "url",
         F.lit(404).alias("http_status"),
@@ -78,10 +80,9 @@ def origin_answers(urls: DataFrame, origin: DataFrame, keep_body: bool = False)
 
 def landing_digests(landing: DataFrame, paths: DataFrame) -> DataFrame:
     """Digest and length of the landing files at ``paths.rel_path`` (only those are read)."""
-    return landing.join(paths.select("rel_path").distinct(), "rel_path", "left_semi").select(
-        "rel_path",
-        sha256_hex(F.col("body")).alias("disk_checksum"),
-        F.length("body").cast("long").alias("disk_length"),
+    return facts_for_keys(
+        landing, paths, "rel_path",
+        [sha256_hex(F.col("body")).alias("disk_checksum"), F.length("body").cast("long").alias("disk_length")],
     )
 
 

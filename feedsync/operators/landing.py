@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsync.functions.content import content_type_col, sha256_hex
+from feedsync.functions.keyed import facts_for_keys
 from feedsync.functions.naming import DEFAULT_BASE_URL, basename_col, parse_data_file_name, top_dir_col
 from feedsync.operators.catalog import entry_naming
 from feedsync.operators.ledgers import current_fetch_ledger
@@ -124,9 +125,7 @@ def landing_verify(fetch_log: DataFrame, landing: DataFrame, base_url: str = DEF
         F.col("checksum").alias("ledger_checksum"),
         F.when(parsed.isNotNull() & ~name.contains("/"), F.concat(parsed["data_type"], F.lit("/"), name)).alias("rel_path"),
     ).filter(F.col("rel_path").isNotNull())
-    disk = landing.join(entries.select("rel_path"), "rel_path", "left_semi").select(
-        "rel_path", sha256_hex(F.col("body")).alias("disk_checksum")
-    )
+    disk = facts_for_keys(landing, entries, "rel_path", [sha256_hex(F.col("body")).alias("disk_checksum")])
     out = entries.join(disk, "rel_path", "left")
     state = (
         F.when(F.col("disk_checksum").isNull(), F.lit("missing"))

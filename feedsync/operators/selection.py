@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedsync.functions.content import sha256_hex
 from feedsync.functions.globs import trailing_segments_regex, whole_string_regex
+from feedsync.functions.keyed import facts_for_keys
 from feedsync.functions.naming import basename_col
 from feedsync.operators.ledgers import publish_ledger_for_runs
 from feedsync.operators.runs import normalize_runs
@@ -128,9 +129,7 @@ def publish_plan_full(
     n = normalize_runs(runs).select("run_id", "data_root", "overwrite", "delete_after_upload", "prefix", "bucket")
     sel = selection if selection is not None else publish_selection(runs, landing)
     if digests is None:
-        digests = landing.join(sel.select("rel_path").distinct(), "rel_path", "left_semi").select(
-            "rel_path", sha256_hex(F.col("body")).alias("checksum")
-        )
+        digests = facts_for_keys(landing, sel, "rel_path", [sha256_hex(F.col("body")).alias("checksum")])
     else:
         digests = digests.select("rel_path", "checksum")
     ledger = publish_ledger_for_runs(upload_log, runs).select(
