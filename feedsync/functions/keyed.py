@@ -17,8 +17,15 @@ BROADCAST_KEYS = 1_000_000
 
 
 def facts_for_keys(table: DataFrame, keys: DataFrame, key: str, facts: list[Column]) -> DataFrame:
-    """``key`` and ``facts`` (expressions over ``table``) for rows whose key is in ``keys``."""
-    wanted = keys.select(key).distinct()
+    """``key`` and ``facts`` (expressions over ``table``) for rows whose key is in ``keys``.
+
+    The key set is checkpointed to the shared folder first, so sizing it and joining it
+    read one small written table instead of evaluating its plan twice.
+    """
+    from feedsync.session import shared_dir
+
+    shared_dir(keys.sparkSession)
+    wanted = keys.select(key).distinct().checkpoint(eager=True)
     if wanted.count() <= BROADCAST_KEYS:
         return table.join(F.broadcast(wanted), key, "left_semi").select(key, *facts)
     return table.select(key, *facts).join(wanted, key, "left_semi")
