@@ -168,7 +168,12 @@ def outcomes_from_plan(plan: DataFrame, answers: DataFrame, disk: DataFrame) ->
 
 
 def fetch_outcomes_full(runs, missing_lines, fetch_log, landing, upload_log, origin) -> DataFrame:
-    plan = fetch_plan_full(runs, missing_lines, fetch_log, landing, upload_log)
+    """Outcomes with every plan column.  The plan feeds three joins, so it is checkpointed
+    to the shared folder once instead of being joined together three times."""
+    from feedsync.session import shared_dir
+
+    shared_dir(runs.sparkSession)
+    plan = fetch_plan_full(runs, missing_lines, fetch_log, landing, upload_log).checkpoint(eager=True)
     fetch_rows = plan.filter(F.col("decision") == "fetch")
     return outcomes_from_plan(plan, origin_answers(fetch_rows, origin), landing_digests(landing, fetch_rows))
 
