@@ -121,8 +121,11 @@ def error_classify(runs: DataFrame, origin: DataFrame) -> DataFrame:
 
 def content_change(runs, missing_lines, fetch_log, landing, upload_log, origin) -> DataFrame:
     """Fetched 200 answers compared with the file on disk: new, changed or unchanged."""
+    from feedsync.session import shared_dir
+
+    shared_dir(runs.sparkSession)
     plan = fetch_plan_full(runs, missing_lines, fetch_log, landing, upload_log)
-    fetched = plan.filter(F.col("decision") == "fetch").select("url", "rel_path").distinct()
+    fetched = plan.filter(F.col("decision") == "fetch").select("url", "rel_path").distinct().checkpoint(eager=True)
     ok = origin_answers(fetched, origin).filter(F.col("http_status") == 200).select("url", "checksum")
     staged = fetched.join(ok, "url")
     disk = landing_digests(landing, staged)
