@@ -3,10 +3,11 @@
 The join is exact (no link is missed by chance) and works in four steps:
 
 1. Every text becomes a set of hashed shingles.  Equal sets are folded into one node.
-2. If ``percent`` of the union of two sets is shared, they share one of each other's
-   ``|x| - ceil(percent |x| / 100) + 1`` first shingles in any common order.  The order is
-   rarest first, by counts over the whole corpus, so that passages which many documents
-   quote don't bring their documents together.  Nodes that share such a shingle are candidates.
+2. Similar sets share some of their first shingles in any common order, the more the longer these prefixes are.  First, in
+   the order of their hashes, two sets must share about half of prefixes that hold twice as much as may differ.
+   Shingles found in one prefix only can't be shared; of the others, each set keeps its rarest, as many as could be
+   missing plus one.  Sets that keep a shingle in common are candidates.  So passages
+   which many documents quote bring together only documents that consist of such passages.
 3. Connected candidates are searched together as a T-occurrence problem, by DivideSkip: a
    document needs at least T of its shingles in another; the short inverted lists are heap-merged
    for documents that can still reach T, and the long lists are binary-probed for those only.
@@ -29,15 +30,13 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedsync.llm.graph import components
 from feedsync.llm.text import documents, hash_windows, hash_words, settle, word_hash_cache
 
-#: Shingle counts are kept for this many hash buckets (a fixed 4 MB table).
-BUCKETS = 1 << 20
 #: Shingles of the documents in one block of a search.
 BLOCK_SHINGLES = 1_000_000
 
@@ -59,51 +58,35 @@ def _bytes(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select(*columns, F.col("text").cast("binary").alias("text"))
 
 
-def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
-    """How many documents hold a shingle of each hash bucket, over all of ``docs``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, total = word_hash_cache(), np.zeros(BUCKETS, np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                hashes = shingle_set(text.as_py(), words, cache)
-                np.add.at(total, (hashes % np.uint64(BUCKETS)).astype(np.int64), 1)
-        used = np.flatnonzero(total)
-        for part in np.array_split(used, len(used) // 50_000 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(total[part])], ["bucket", "n"])
-
-    rows = _bytes(docs).mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(BUCKETS, np.uint32)
-    counts[rows["bucket"].to_numpy()] = np.minimum(rows["n"].to_numpy(), 2**32 - 1)
-    return counts
+def prefix_overlap(size: int, percent: int) -> int:
+    """Shingles that the prefix of a set of this size shares with that of any similar set as large."""
+    return size * (100 - percent) // 100 + 1
 
 
-def shingle_prefixes(docs: DataFrame, words: int, percent: int, counts: Broadcast) -> DataFrame:
-    """One row per document: doc_id, n_shingles, node (hash of the set) and its rarest shingles."""
+def shingle_prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """One row per document: doc_id, n_shingles, node (hash of the set), prefix (first shingles), needed (in common)."""
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, seen = word_hash_cache(), counts.value
+        cache = word_hash_cache()
         for batch in batches:
-            sizes, nodes, firsts = [], [], []
+            sizes, nodes, firsts, needed = [], [], [], []
             for text in batch.column(1):
                 hashes = shingle_set(text.as_py(), words, cache)
                 n = len(hashes)
-                keep = n - -(-percent * n // 100) + 1 if n else 0
-                order = np.lexsort((hashes, seen[(hashes % np.uint64(BUCKETS)).astype(np.int64)]))
+                least = -(-percent * n // 100)  # also the least size of a similar set
                 sizes.append(n)
                 nodes.append(node_of(hashes))
-                firsts.append(hashes[order[:keep]].view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(firsts, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "node", "prefix"],
-            )
+                firsts.append(hashes[: n - least + prefix_overlap(n, percent)].view(np.int64))
+                needed.append(prefix_overlap(least, percent))
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                       pa.array(firsts, pa.list_(pa.int64())), pa.array(needed, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "prefix", "needed"])
 
-    return _bytes(docs, "doc_id").mapInArrow(prefixes, "doc_id long, n_shingles long, node long, prefix array<long>")
+    schema = "doc_id long, n_shingles long, node long, prefix array<long>, needed int"
+    return _bytes(docs, "doc_id").mapInArrow(prefixes, schema)
 
 
 def node_of(hashes: np.ndarray) -> int:
-    import xxhash
-
     return int(np.uint64(xxhash.xxh3_64_intdigest(hashes.tobytes())).view(np.int64))
 
 
@@ -168,9 +151,19 @@ def candidate_families(sets: DataFrame) -> DataFrame:
     nodes = sets.filter("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")
     )
-    rare = sets.select("node", F.explode("prefix").alias("shingle"))
-    least = rare.groupBy("shingle").agg(F.min("node").alias("b"), F.max("node").alias("most")).filter("b < most").drop("most")
-    found = components(rare.join(least, "shingle").select(F.col("node").alias("a"), "b"))
+    distinct = sets.select("node", "prefix", "needed").dropDuplicates(["node"])
+    holders, own = Window.partitionBy("shingle"), Window.partitionBy("node")
+    repeated = (
+        distinct.select("node", "needed", F.explode("prefix").alias("shingle"))
+        .withColumn("holders", F.count("*").over(holders))
+        .filter("holders > 1")
+    )
+    rarest = (
+        repeated.withColumn("repeated", F.count("*").over(own))
+        .withColumn("rank", F.row_number().over(own.orderBy("holders", "shingle")))
+        .filter("rank <= repeated - needed + 1")
+    )
+    found = components(rarest.select(F.col("node").alias("a"), F.min("node").over(holders).alias("b")))
     members = found.unionByName(found.select(F.col("root").alias("node"), "root").distinct())
     return nodes.join(members, "node").withColumnRenamed("root", "family")
 
@@ -216,9 +209,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Two documents link when ``100 * shared >= percent * union`` of their shingles of ``words`` words.
     """
-    spark = docs.sparkSession
-    counts = spark.sparkContext.broadcast(shingle_counts(docs, words))
-    sets = settle(shingle_prefixes(docs, words, percent, counts), "shingles")
+    sets = settle(shingle_prefixes(docs, words, percent), "shingles")
     families = settle(candidate_families(sets), "families")
     linked = components(similar_links(docs, families, words, percent))
     named = sets.select("doc_id", "n_shingles", "node").join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -17,7 +17,8 @@ def test_words_in_their_places_are_likelier(docs):
         rng.shuffle(words)
         rows.append((i, " ".join(words)))
     rows += [(500, None), (501, " "), (502, "the"), (503, "zzz " * 20_000)]
-    got = {r.doc_id: r for r in pseudo_likelihood(docs(rows)).collect()}
+    rows += [(i, " ".join(text() for _ in range(10))) for i in range(1000, 1300)]
+    got = {r.doc_id: r for r in pseudo_likelihood(docs(rows).coalesce(1)).collect()}
     assert len(got) == len(rows)
     assert (got[500].log_likelihood, got[500].mean_log_likelihood, got[501].n_words) == (0, None, 0)
     assert got[503].n_words == 20_000 and math.isfinite(got[503].log_likelihood)
