@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedsync.llm.graph import components
-from feedsync.llm.text import documents, hash_windows, hash_words, settle, word_hash_cache
+from feedsync.llm.text import documents, hash_windows, hash_words, probably_in, settle, word_hash_cache
 
 #: Shingles of the documents in one block of a search.
 BLOCK_SHINGLES = 1_000_000
@@ -173,7 +173,7 @@ def similar_links(docs: DataFrame, families: DataFrame, words: int, percent: int
     blocks = families.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     placed = families.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     wanted = placed.select(F.col("doc_id").alias("wanted_id"), "node", "family", "blocks", "block")
-    texts = _bytes(docs, "doc_id")
+    texts = _bytes(docs, "doc_id").filter(probably_in(wanted.select("wanted_id"), F.col("doc_id")))
     found = texts.join(wanted, texts.doc_id.eqNullSafe(wanted.wanted_id)).drop("doc_id", "wanted_id")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     pairs = found.select("text", "node", "family", "block", other).select(

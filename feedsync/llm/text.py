@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedsync.session import new_work_dir, prepare_session
 
@@ -29,6 +31,35 @@ def settle(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Bits of the filter that ``probably_in`` hands to every task (16 MB).
+FILTER_BITS = 1 << 27
+
+
+def probably_in(keys: DataFrame, key: Column) -> Column:
+    """Whether ``key`` may be in the one column of ``keys``; never false for one that is.
+
+    A filter of fixed size that spares a join most of the rows it would shuffle only to drop them.
+    """
+    hashed = F.pmod(F.xxhash64(keys.columns[0]), F.lit(FILTER_BITS)) + 1
+    maps = (
+        keys.select(hashed.alias("bit"))
+        .groupBy(F.bitmap_bucket_number("bit").alias("part"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+        .toArrow()
+    )
+    bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for part, found in zip(maps["part"].to_pylist(), maps["bits"].to_pylist(), strict=True):
+        bits[part - 1] = np.frombuffer(found, np.uint8)
+    shared = keys.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+
+    @F.pandas_udf("boolean")
+    def test(bit):
+        place = bit.to_numpy()
+        return pd.Series(shared.value[place >> 3] >> (place & 7) & 1 == 1)
+
+    return test(F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)))
+
+
 class WordCache(dict):
     """What ``compute(word)`` gives, kept for recent words.
 

@@ -23,6 +23,7 @@ from collections.abc import Iterator
 from itertools import batched, groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark import TaskContext
@@ -97,8 +98,6 @@ def write_shards(sequences: DataFrame, folder: str, tasks: int, shards: int, key
 
     @F.pandas_udf("long")
     def order(number):
-        import pandas as pd
-
         return pd.Series(permuted(number.to_numpy(), total, key))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
