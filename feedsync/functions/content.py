@@ -31,4 +31,4 @@ def content_type_col(path: Column) -> Column:
 
 
 def is_sha256_hex(checksum: Column) -> Column:
-    return (F.length(checksum) == 64) & checksum.rlike("^[0-9a-f]+$")
+    return (F.length(checksum) == 64) & checksum.rlike(r"^[0-9a-f]+\z")

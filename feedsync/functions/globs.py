@@ -7,8 +7,7 @@ Two dialects are in use when choosing files to publish:
   whole segments);
 * exclude patterns match a whole string (basename or relative path) and '*' crosses '/'.
 
-The translation runs once per distinct pattern on the driver (patterns come from run
-configs, not from the data); matching runs in the JVM with ``rlike``.
+Character classes stay within a segment in include patterns.  Matching runs in the JVM with ``rlike``.
 """
 
 from __future__ import annotations
@@ -16,10 +15,15 @@ from __future__ import annotations
 import re
 
 
+def _literal(ch: str) -> str:
+    """A character inside a class."""
+    return ch if ch.isalnum() else "\\" + ch if ch.isascii() else ch
+
+
 def _class_regex(pattern: str, i: int) -> tuple[str | None, int]:
     """Translate a '[...]' class starting at pattern[i] == '['; None when unterminated."""
     j = i + 1
-    if j < len(pattern) and pattern[j] in "!^":
+    if j < len(pattern) and pattern[j] == "!":
         j += 1
     if j < len(pattern) and pattern[j] == "]":
         j += 1
@@ -28,22 +32,24 @@ def _class_regex(pattern: str, i: int) -> tuple[str | None, int]:
     if j >= len(pattern):
         return None, i + 1
     body = pattern[i + 1 : j]
-    negate = body[:1] in ("!", "^")
+    negate = body[:1] == "!"
     if negate:
         body = body[1:]
-    parts = []
-    for ch in body:
-        if ch == "-":
-            parts.append("-")
-        elif ch in "\\[]&^":
-            parts.append("\\" + ch)
+    parts, k = [], 0
+    while k < len(body):
+        if body[k + 1 : k + 2] == "-" and k + 2 < len(body):
+            if body[k] <= body[k + 2]:  # a reversed range holds no character
+                parts.append(_literal(body[k]) + "-" + _literal(body[k + 2]))
+            k += 3
         else:
-            parts.append(re.escape(ch) if not ch.isalnum() else ch)
-    inner = "".join(parts)
-    return ("[^" if negate else "[") + inner + "]", j + 1
+            parts.append(_literal(body[k]))
+            k += 1
+    if not parts:
+        return ("." if negate else "(?!)"), j + 1
+    return ("[^" if negate else "[") + "".join(parts) + "]", j + 1
 
 
-def _translate(pattern: str, star: str, qmark: str) -> str:
+def _translate(pattern: str, star: str, qmark: str, before_class: str = "") -> str:
     out = []
     i = 0
     while i < len(pattern):
@@ -60,7 +66,7 @@ def _translate(pattern: str, star: str, qmark: str) -> str:
         if ch == "[":
             cls, nxt = _class_regex(pattern, i)
             if cls is not None:
-                out.append(cls)
+                out.append(before_class + cls)
                 i = nxt
                 continue
         out.append(re.escape(ch))
@@ -84,5 +90,5 @@ def trailing_segments_regex(pattern: str) -> str:
         if seg == "**":
             pieces.append("(?:[^/]*/)*" if not last else "(?:[^/]*/)*[^/]*")
         else:
-            pieces.append(_translate(seg, "[^/]*", "[^/]") + ("" if last else "/"))
+            pieces.append(_translate(seg, "[^/]*", "[^/]", "(?!/)") + ("" if last else "/"))
     return "(?s)^(?:.*/)?" + "".join(pieces) + r"\z"

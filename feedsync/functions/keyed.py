@@ -1,31 +1,14 @@
 """Facts (digests, lengths) of the table rows whose key is in a set of keys.
 
-File bodies must never travel through a shuffle.  A key set of proven small size (it is
-counted first) is broadcast, so the table is filtered in the same stage that scans it
-and only matching bodies are read into the hash.  A larger key set meets the table
-after the facts are computed, so only the facts (64-character digests, lengths) are
-shuffled.
+File bodies must never travel through a shuffle: facts are computed where the table is
+scanned, and only they (64-character digests, lengths) meet the keys.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Largest key set broadcast to every task (about 100 MB of typical paths or URLs).
-BROADCAST_KEYS = 1_000_000
 
 
 def facts_for_keys(table: DataFrame, keys: DataFrame, key: str, facts: list[Column]) -> DataFrame:
-    """``key`` and ``facts`` (expressions over ``table``) for rows whose key is in ``keys``.
-
-    The key set is checkpointed to the shared folder first, so sizing it and joining it
-    read one small written table instead of evaluating its plan twice.
-    """
-    from feedsync.session import shared_dir
-
-    shared_dir(keys.sparkSession)
-    wanted = keys.select(key).distinct().checkpoint(eager=True)
-    if wanted.count() <= BROADCAST_KEYS:
-        return table.join(F.broadcast(wanted), key, "left_semi").select(key, *facts)
-    return table.select(key, *facts).join(wanted, key, "left_semi")
+    """``key`` and ``facts`` (expressions over ``table``) for rows whose key is in ``keys``."""
+    return table.select(key, *facts).join(keys.select(key), key, "left_semi")

@@ -23,7 +23,7 @@ from feedsync.operators.runs import utc_year
 # Age buckets in months: future entries, each of the first three months, then ranges.
 AGE_EDGES = (0, 1, 2, 3, 4, 7, 13)
 # A (type, age) cell with fewer examples falls back to the age-only estimate.
-MIN_CELL_EXAMPLES = 5
+PRIOR_WEIGHT = 5
 DEFER_BELOW = 0.5
 REFUSALS = ("HTTP 403", "HTTP 404")
 
@@ -73,10 +73,10 @@ def train(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
     by_age = examples.groupBy("age_bucket").agg(F.count(F.lit(1)).alias("n_age"), F.count_if("available").alias("k_age"))
     m = cell.join(by_age, "age_bucket")
     p_age = (F.col("k_age") + 1) / (F.col("n_age") + 2)
-    p_cell = (F.col("k") + 1) / (F.col("n") + 2)
+    p_cell = (F.col("k") + PRIOR_WEIGHT * p_age) / (F.col("n") + PRIOR_WEIGHT)
     return m.select(
         "data_type", "age_bucket", "n",
-        F.when(F.col("n") >= MIN_CELL_EXAMPLES, p_cell).otherwise(p_age).alias("p_available"),
+        p_cell.alias("p_available"),
     ), by_age.select("age_bucket", p_age.alias("p_age"))
 
 

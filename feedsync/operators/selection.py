@@ -1,14 +1,17 @@
 """Choosing landing files to publish: include and exclude globs, keys and the publish plan.
 
-Patterns come from run configs.  Each distinct pattern is translated once into an
-anchored regex literal (so the JVM compiles it once), every file is tested against every
-distinct pattern in one pass, and the matches are equi-joined to the runs that use the
-pattern.  Runs x patterns is config-sized: it is broadcast after a size check, and
-joined by a shuffle (with AQE skew splitting) beyond the bound.
+Patterns come from run configs and stay a table.  Each distinct pattern is translated once to
+an anchored regex; files meet the patterns whose literal ending (such as '.parquet') they share, and
+only these are tried.
 """
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from operator import or_
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +22,8 @@ from feedsync.functions.naming import basename_col
 from feedsync.operators.ledgers import publish_ledger_for_runs
 from feedsync.operators.runs import normalize_runs
 
-# Largest run-pattern table broadcast to every task; bigger ones are shuffled.
-BROADCAST_PATTERN_ROWS = 100_000
-# Largest number of distinct patterns tested per file in one projection.
-MAX_DISTINCT_PATTERNS = 5_000
+#: Lengths of the literal pattern endings that files are looked up by.
+SUFFIXES = (16, 8)
 
 
 def _run_patterns(runs: DataFrame, column: str) -> DataFrame:
@@ -30,31 +31,24 @@ def _run_patterns(runs: DataFrame, column: str) -> DataFrame:
     return n.select("run_id", F.explode(F.col(column)).alias("pattern")).filter(F.col("pattern").isNotNull()).distinct()
 
 
-def _maybe_broadcast(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= BROADCAST_PATTERN_ROWS else df
+def _literal_end(pattern: str) -> str:
+    """The last characters that every match of a pattern ends in, at one of the lengths SUFFIXES."""
+    tail = re.split(r"[*?\[\]/]", pattern.rstrip("/"))[-1]
+    return next((tail[-n:] for n in SUFFIXES if len(tail) >= n), "")
 
 
 def _matches(files: DataFrame, run_patterns: DataFrame, to_regex, subjects) -> DataFrame:
     """(run_id, rel_path) for every run with a pattern matching one of ``subjects``."""
-    distinct = run_patterns.select("pattern").distinct().limit(MAX_DISTINCT_PATTERNS + 1)
-    patterns = [r["pattern"] for r in distinct.collect()]
-    if len(patterns) > MAX_DISTINCT_PATTERNS:
-        raise ValueError(f"{len(patterns)} distinct glob patterns exceed {MAX_DISTINCT_PATTERNS}")
-    if not patterns:
-        return files.sparkSession.createDataFrame([], "run_id bigint, rel_path string")
-    hits = []
-    for p in patterns:
-        rx = to_regex(p)
-        cond = None
-        for s in subjects:
-            c = s.rlike(rx)
-            cond = c if cond is None else (cond | c)
-        hits.append(F.when(cond, F.lit(p)))
-    matched = files.select(
-        "rel_path", F.explode(F.filter(F.array(*hits), lambda x: x.isNotNull())).alias("pattern")
-    )
-    joined = matched.join(_maybe_broadcast(run_patterns), "pattern")
-    return joined.select("run_id", "rel_path").distinct()
+
+    @F.pandas_udf("ending string, regex string")
+    def translate(patterns: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({"ending": patterns.map(_literal_end), "regex": patterns.map(to_regex)})
+
+    patterns = run_patterns.select("pattern").distinct().withColumn("t", translate("pattern")).select("pattern", "t.*")
+    endings = F.array_distinct(F.array(*(F.right("rel_path", F.lit(n)) for n in SUFFIXES), F.lit("")))
+    matching = reduce(or_, (F.rlike(subject, F.col("regex")) for subject in subjects))
+    matched = files.withColumn("ending", F.explode(endings)).join(patterns, "ending").filter(matching)
+    return matched.join(run_patterns, "pattern").select("run_id", "rel_path").distinct()
 
 
 def glob_include(runs: DataFrame, landing: DataFrame) -> DataFrame:
@@ -136,7 +130,7 @@ def publish_plan_full(
         "data_root", "rel_path", F.col("checksum").alias("ledger_checksum"), F.lit(True).alias("_in")
     )
     files = (
-        sel.join(digests, "rel_path")
+        sel.join(digests, "rel_path", "left")  # a file that can't be hashed stays, and fails when copied
         .join(n, "run_id")
         .join(ledger, ["data_root", "rel_path"], "left")
         .withColumn("in_ledger", F.coalesce(F.col("_in"), F.lit(False)))

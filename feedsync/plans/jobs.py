@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsync.functions.content import content_type_col, sha256_hex
+from feedsync.functions.content import content_type_col
 from feedsync.functions.json_docs import parse_error_line
 from feedsync.operators import fetch_planning as _fp
 from feedsync.operators import fetching as _fetching
@@ -23,16 +23,17 @@ from feedsync.operators.ledgers import DEFAULT_AS_OF, current_publish_ledger, up
 from feedsync.operators.objects import DATA_PREFIX
 from feedsync.plans.ingest import INGEST_COLUMNS, ingest
 from feedsync.plans.publish import PUBLISH_COLUMNS, publish
-from feedsync.plans.workspace import Workspace, run_clock
+from feedsync.plans.workspace import PARTS, Workspace, run_clock
 from feedsync.session import new_work_dir
-from feedsync.sources.filetree import read_files
+from feedsync.sources.filetree import digest_files, spread
 from feedsync.sources.origin import TableOrigin
 from feedsync.sources.tables import SyncTables
 
 
-def loaded_workspace(spark: SparkSession, folder: str) -> tuple[SyncTables, Workspace]:
+def loaded_workspace(spark: SparkSession, folder: str, *parts: str) -> tuple[SyncTables, Workspace]:
+    """A new workspace that holds the folder's state tables, or only the ``parts`` named."""
     t = SyncTables(spark, folder)
-    return t, Workspace.create(spark).import_tables(t)
+    return t, Workspace.create(spark).import_tables(t, parts=parts or PARTS)
 
 
 def pick_run(t: SyncTables, run_id: int | None) -> DataFrame:
@@ -43,8 +44,7 @@ def pick_run(t: SyncTables, run_id: int | None) -> DataFrame:
 
 def landing_facts(ws: Workspace) -> DataFrame:
     """The landing tree as stored: rel_path, length, checksum (read back from storage)."""
-    files = read_files(ws.landing_listing(), ws.landing_root)
-    return files.select("rel_path", F.length("body").cast("long").alias("length"), sha256_hex(F.col("body")).alias("checksum"))
+    return digest_files(spread(ws.landing_listing()), ws.landing_root)
 
 
 # --- ingest -----------------------------------------------------------------------------
@@ -81,14 +81,14 @@ def error_log(spark, folder, run_id=None) -> DataFrame:
 
 def fetch_ledger_reset(spark, folder, reset_at=DEFAULT_AS_OF) -> DataFrame:
     """The fetch ledger after recording a full-mode reset at ``reset_at``."""
-    t, ws = loaded_workspace(spark, folder)
+    t, ws = loaded_workspace(spark, folder, "fetch_log")
     ws.record_reset(reset_at if isinstance(reset_at, datetime) else datetime.fromisoformat(reset_at), "reset")
     return ws.fetch_ledger().select("url", "checksum")
 
 
 def known_missing_add(spark, folder) -> DataFrame:
     """The known-missing set after adding every URL the fetch pass found missing (404)."""
-    t, ws = loaded_workspace(spark, folder)
+    t, ws = loaded_workspace(spark, folder, "missing_lines")
     answers = _fetching.fetch_files(t.runs, t.missing_lines, t.fetch_log, t.landing, t.upload_log, t.origin)
     not_found = answers.filter(F.col("http_status") == 404).select("url")
     ws.write_known_missing(ws.known_missing().unionByName(not_found), "add-404")
@@ -109,7 +109,7 @@ def fetch_files(spark, folder) -> DataFrame:
 
 def known_missing_forget(spark, folder) -> DataFrame:
     """Forget known-missing URLs the origin now serves (status 200) and persist the set."""
-    t, ws = loaded_workspace(spark, folder)
+    t, ws = loaded_workspace(spark, folder, "missing_lines")
     served = t.origin.filter(F.col("http_status") == 200).select("url")
     ws.write_known_missing(ws.known_missing().join(served, "url", "left_anti"), "forget-served")
     return ws.known_missing()
@@ -117,7 +117,7 @@ def known_missing_forget(spark, folder) -> DataFrame:
 
 def stale_ledger(spark, folder) -> DataFrame:
     """Entries in the ledger whose file is gone; '' is recorded for them unless current."""
-    t, ws = loaded_workspace(spark, folder)
+    t, ws = loaded_workspace(spark, folder, "fetch_log")
     stale = _fp.stale_ledger(t.runs, t.fetch_log, t.landing, t.missing_lines)
     path = f"{ws.run_path('stale-markers')}/stale"
     stale.write.mode("overwrite").parquet(path)
@@ -153,7 +153,7 @@ def error_log_scan(spark, folder) -> DataFrame:
 
 def ledger_compact(spark, folder) -> DataFrame:
     """Compact the fetch-ledger log into one current row per url and read it back."""
-    t, ws = loaded_workspace(spark, folder)
+    t, ws = loaded_workspace(spark, folder, "fetch_log")
     return ws.compact_fetch_ledger()
 
 
@@ -161,13 +161,13 @@ def ledger_compact(spark, folder) -> DataFrame:
 
 def publish_run(spark, folder, run_id=None) -> DataFrame:
     """One publish of a run: select, hash, compare, copy, record and delete if enabled."""
-    t, ws = loaded_workspace(spark, folder)
+    t, ws = loaded_workspace(spark, folder, "landing", "fetch_log", "upload_log")
     return publish(ws, pick_run(t, run_id)).outcomes.select(*PUBLISH_COLUMNS)
 
 
 def publish_ledger_upsert(spark, folder, run_id=None) -> DataFrame:
     """The run's upload ledger (under its data_root) after one publish."""
-    t, ws = loaded_workspace(spark, folder)
+    t, ws = loaded_workspace(spark, folder, "landing", "fetch_log", "upload_log")
     run = pick_run(t, run_id)
     publish(ws, run)
     root = run.first()["data_root"]
@@ -178,14 +178,14 @@ def publish_ledger_upsert(spark, folder, run_id=None) -> DataFrame:
 
 def delete_published(spark, folder, run_id=None) -> DataFrame:
     """The landing tree (rel_path) after one publish and its deletions."""
-    t, ws = loaded_workspace(spark, folder)
+    t, ws = loaded_workspace(spark, folder, "landing", "fetch_log", "upload_log")
     publish(ws, pick_run(t, run_id))
     return ws.landing_listing().select("rel_path")
 
 
 def object_put(spark, folder) -> DataFrame:
     """Store every landing file as an object under 'data/' with its content type."""
-    t, ws = loaded_workspace(spark, folder)
+    t, ws = loaded_workspace(spark, folder, "upload_log")
     bucket = "trip-archive"
     rows = t.landing.select(
         F.lit(bucket).alias("bucket"),

@@ -19,6 +19,7 @@ instead of adding copies, and readers see the union of all writers.
 from __future__ import annotations
 
 import json
+import uuid
 from datetime import datetime, timedelta, timezone
 
 import pyarrow.fs as pafs
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from feedsync.operators.ledgers import current_fetch_ledger
 from feedsync.session import new_work_dir, prepare_session
-from feedsync.sources.filetree import join, list_tree, resolve, write_files
+from feedsync.sources.filetree import exists, join, list_tree, resolve, write_atomic, write_files
 from feedsync.sources.objectstore import ObjectStore
 
 FETCH_LOG_SCHEMA = "url string, checksum string, saved_at timestamp"
@@ -39,6 +40,10 @@ ERROR_SCHEMA = "timestamp string, type string, url string, detail string"
 MARKER = "_FEEDSYNC_WORKSPACE"
 
 
+#: State tables that a workspace can be loaded from.
+PARTS = ("landing", "fetch_log", "upload_log", "missing_lines", "error_lines")
+
+
 class NotAWorkspace(ValueError):
     """A root that ``Workspace.create`` did not make: nothing there is changed."""
 
@@ -73,15 +78,19 @@ class Workspace:
         ws.put_marker(f"{ws.root}/{MARKER}", {"created_by": "feedsync"})
         return ws
 
-    def import_tables(self, tables, writer: str = "import") -> "Workspace":
-        """Load exported state tables: landing files, both ledger logs, the known-missing
-        lines and the raw error-log lines."""
-        write_files(tables.landing.select("rel_path", "body", "modified_at"), self.landing_root).count()
-        self.append_fetch_log(tables.fetch_log.select("url", "checksum", "saved_at"), writer)
-        self.append_upload_log(tables.upload_log.select("local_path", "s3_key", "checksum", "recorded_at"), writer)
-        self.write_known_missing_lines(tables.missing_lines.orderBy("line_id").select("line"), writer)
-        raw = tables.error_lines.orderBy("log_file", "line_no").select(F.col("line").alias("value"))
-        raw.write.mode("overwrite").text(f"{self.errors_path}/w={writer}-raw")
+    def import_tables(self, tables, writer: str = "import", parts: tuple[str, ...] = PARTS) -> "Workspace":
+        """Load exported state tables, or only those ``parts`` of them that a job uses."""
+        if "landing" in parts:
+            write_files(tables.landing.select("rel_path", "body", "modified_at"), self.landing_root).count()
+        if "fetch_log" in parts:
+            self.append_fetch_log(tables.fetch_log.select("url", "checksum", "saved_at"), writer)
+        if "upload_log" in parts:
+            self.append_upload_log(tables.upload_log.select("local_path", "s3_key", "checksum", "recorded_at"), writer)
+        if "missing_lines" in parts:
+            self.write_known_missing_lines(tables.missing_lines.orderBy("line_id").select("line"), writer)
+        if "error_lines" in parts:
+            raw = tables.error_lines.orderBy("log_file", "line_no").select(F.col("line").alias("value"))
+            raw.write.mode("overwrite").text(f"{self.errors_path}/w={writer}-raw")
         latest = self.fetch_log().select(F.col("saved_at").alias("ts")).unionByName(
             self.upload_log().select(F.col("recorded_at").alias("ts"))
         ).agg(F.max("ts")).first()[0]
@@ -132,9 +141,7 @@ class Workspace:
 
     def put_marker(self, path: str, payload: dict | None = None) -> None:
         fs, p = resolve(path)
-        fs.create_dir(p.rsplit("/", 1)[0], recursive=True)
-        with fs.open_output_stream(p) as out:
-            out.write(json.dumps(payload or {}).encode())
+        write_atomic(fs, p, json.dumps(payload or {}).encode(), f".{uuid.uuid4().hex}.part")
 
     def read_marker(self, path: str) -> dict | None:
         fs, p = resolve(path)
@@ -202,7 +209,8 @@ class Workspace:
         if fs.get_file_info(base).type != pafs.FileType.Directory:
             return self.fetch_ledger()
         names = [i.base_name for i in fs.get_file_info(pafs.FileSelector(base)) if i.type == pafs.FileType.Directory]
-        writers = [n[2:] for n in names if n.startswith("w=")]
+        # A folder that is still being written isn't covered: its rows count once it is complete.
+        writers = [n[2:] for n in names if n.startswith("w=") and exists(fs, f"{base}/{n}/_SUCCESS")]
         target = f"{writer}-{len(writers):05d}"
         self.fetch_ledger().write.mode("overwrite").parquet(f"{self.fetch_log_path}/w={target}")
         self.put_marker(self.compaction_marker_path, {"compact": target, "covers": sorted(set(writers))})
@@ -265,7 +273,7 @@ class Workspace:
         snaps = [s for s in self._snapshots() if exclude_writer is None or not s.endswith("-" + exclude_writer)]
         if not snaps:
             return self.spark.createDataFrame([], "line string")
-        return self.spark.read.text(f"{self.known_missing_path}/{snaps[-1]}").select(F.col("value").alias("line"))
+        return self.spark.read.option("lineSep", "\n").text(f"{self.known_missing_path}/{snaps[-1]}").select(F.col("value").alias("line"))
 
     def known_missing(self, exclude_writer: str | None = None) -> DataFrame:
         lines = self.known_missing_lines(exclude_writer)
@@ -276,7 +284,8 @@ class Workspace:
 
     def write_known_missing_lines(self, lines: DataFrame, writer: str) -> None:
         n = len(self._snapshots())
-        lines.select(F.col("line").alias("value")).write.mode("overwrite").text(
+        # Lines are kept untrimmed: only a line feed ends one.
+        lines.select(F.col("line").alias("value")).write.mode("overwrite").option("lineSep", "\n").text(
             f"{self.known_missing_path}/{n:08d}-{writer}"
         )
 

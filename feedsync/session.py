@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import io
-import tempfile
 import uuid
 import zipfile
 from pathlib import Path
@@ -40,7 +39,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must name storage that every executor can reach.  Only a
-    local session without the setting gets a fresh folder of its own.
+    session without the setting gets a fresh folder under the warehouse.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,10 +49,9 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="feedsync-"))
-        return sc.getCheckpointDir().rstrip("/")
-    raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    sc.setCheckpointDir(f"{warehouse}/feedsync-{uuid.uuid4().hex[:12]}")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:

@@ -124,7 +124,7 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
 
 
 def digest_files(paths: DataFrame, root: str) -> DataFrame:
-    """rel_path, length, checksum of the files at ``paths.rel_path`` (missing files skipped)."""
+    """rel_path, length, checksum of the files at ``paths.rel_path`` (missing or unreadable files have no row)."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = resolve(root)
@@ -134,7 +134,10 @@ def digest_files(paths: DataFrame, root: str) -> DataFrame:
                 p = join(base, rel)
                 if not exists(fs, p):
                     continue
-                n, h = file_digest(fs, p)
+                try:
+                    n, h = file_digest(fs, p)
+                except OSError:
+                    continue
                 out["rel_path"].append(rel)
                 out["length"].append(n)
                 out["checksum"].append(h)
@@ -219,13 +222,10 @@ def delete_files(paths: DataFrame, root: str) -> DataFrame:
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread transfer rows over tasks: one file per task up to a cap (4 x the cluster's
-    parallelism), by range over the unique path so every task gets about as many files.
+    """Spread transfer rows over 4 x the cluster's parallelism tasks, by hash of the path, so
+    that a directory of large files doesn't fall to neighbouring tasks.
 
     The task count also caps the number of transfers in flight against a remote store.
     """
     key = F.col("rel_path") if "rel_path" in df.columns else F.col(df.columns[0])
-    if partitions is None:
-        cap = 4 * df.sparkSession.sparkContext.defaultParallelism
-        partitions = max(1, min(df.count(), cap))
-    return df.repartitionByRange(partitions, key)
+    return df.repartition(partitions or 4 * df.sparkSession.sparkContext.defaultParallelism, key)

@@ -18,8 +18,8 @@ PATHS = [
     "a b/c%d.parquet", "résumé/ñ.parquet", "z.parquet.old", "y.download.tmp", "archive/yellow/y.parquet",
 ]
 INCLUDE = ["*.parquet", "yellow*.parquet", "**/*.parquet", "*", "archive/*/*.parquet", "?.parquet", "[xy]*.parquet",
-           "[!g]*/*.parquet", "sub/*.parquet", "*.PARQUET", ".*"]
-EXCLUDE = ["*.old", "*.tmp", "fhv*", "*/archive/*", "archive/*", "green*.parquet", "*", "?.parquet", "[a-c]*",
+           "[!g]*/*.parquet", "[z-a]*.parquet", "[!z-a].parquet", "[^y].parquet", "[a-", "sub/*.parquet", "*.PARQUET", ".*"]
+EXCLUDE = ["*.old", "*.tmp", "fhv*", "*/archive/*", "archive/*", "green*.parquet", "*", "?.parquet", "[a-c]*", "[z-a]*", "a[!x]x", "[^a]/x", "[x-]*",
            "*parquet*", ".upload_state.json", "a/?"]
 
 
@@ -62,3 +62,20 @@ def test_random_patterns_agree(spark, patterns, paths):
     got = _rlike(spark, seg_pairs, trailing_segments_regex)
     for p, s in seg_pairs:
         assert got[(p, s)] == PurePosixPath(s).full_match("**/" + p), (p, s)
+
+
+def test_a_class_stays_within_a_path_segment(spark):
+    pairs = [("yellow[!x]y.parquet", "yellow/y.parquet"), ("yellow[!x]y.parquet", "a/yellow-y.parquet")]
+    assert [*_rlike(spark, pairs, trailing_segments_regex).values()] == [False, True]
+
+
+def test_thousands_of_patterns_select_files(spark):
+    from feedsync.operators.selection import publish_selection
+
+    patterns = [f"*_{i}.parquet" for i in range(6000)] + ["b*", "[z-a]*"]
+    columns = "run_id long, started_at timestamp, data_root string, types array<string>, from_year int, to_year int, max_entries int, " \
+        "mode string, include array<string>, exclude array<string>, overwrite boolean, delete_after_upload boolean, bucket string, prefix string"
+    run = (1, None, "/r", None, None, None, None, None, patterns, ["*_7.parquet"], False, False, "b", None)
+    files = [("a/x_5.parquet", 1), ("a/x_7.parquet", 1), ("a/x_6001.parquet", 1), ("b.csv", 1), ("short", 1)]
+    got = publish_selection(spark.createDataFrame([run], columns), spark.createDataFrame(files, "rel_path string, length long"))
+    assert sorted(r.rel_path for r in got.collect()) == ["a/x_5.parquet", "b.csv"]

@@ -24,16 +24,16 @@ def test_outcomes_hash_only_needed_bodies(spark):
     assert "sha2" in text
 
 
-def test_keyed_facts_agree_in_both_branches(spark, monkeypatch):
+def test_bodies_never_meet_an_exchange(spark):
     from pyspark.sql import functions as F
 
-    import feedsync.functions.keyed as keyed
     from feedsync.functions.content import sha256_hex
+    from feedsync.functions.keyed import facts_for_keys
 
     table = spark.createDataFrame([(f"p{i}", bytes([i % 7]) * i) for i in range(50)], "rel_path string, body binary")
-    keys = spark.createDataFrame([(f"p{i}",) for i in range(0, 60, 3)], "rel_path string")
-    facts = [sha256_hex(F.col("body")).alias("checksum"), F.length("body").alias("n")]
-    small = sorted(map(tuple, keyed.facts_for_keys(table, keys, "rel_path", facts).collect()))
-    monkeypatch.setattr(keyed, "BROADCAST_KEYS", 0)
-    large_df = keyed.facts_for_keys(table, keys, "rel_path", facts)
-    assert sorted(map(tuple, large_df.collect())) == small and len(small) == 17
+    keys = spark.createDataFrame([(f"p{i}",) for i in range(0, 60, 3)], "rel_path string").hint("merge")
+    facts = facts_for_keys(table, keys, "rel_path", [sha256_hex(F.col("body")).alias("checksum")])
+    assert len(facts.collect()) == 17
+    plan = facts._jdf.queryExecution().toString().split("== Physical Plan ==")[1]
+    below = plan[plan.index("Exchange"):]
+    assert "sha2" in below and "sha2" not in plan[: plan.index("Exchange")]

@@ -42,3 +42,13 @@ def test_compaction_keeps_the_current_view(spark, tmp_path):
     ws.append_fetch_log(spark.createDataFrame([("u3", "d", t0 + timedelta(3))], schema), "w3")
     after = {r.url: r.checksum for r in ws.fetch_ledger().collect()}
     assert after == {"u1": "b", "u2": "", "u3": "d"}
+
+
+def test_known_missing_lines_are_kept_untrimmed(spark, tmp_path):
+    from feedsync.plans.workspace import Workspace
+
+    lines = ["http://a/x\r", "http://a/y ", " http://a/z", "http://a/w"]
+    ws = Workspace.create(spark, str(tmp_path / "lines"))
+    ws.write_known_missing_lines(spark.createDataFrame([(x,) for x in lines], "line string"), "test")
+    assert sorted(r.line for r in ws.known_missing_lines().collect()) == sorted(lines)
+    assert {r.url for r in ws.known_missing().collect()} == {"http://a/x\r", "http://a/y ", "http://a/w"}
