@@ -17,12 +17,13 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from operator import eq
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,11 +48,11 @@ def words_of(text: bytes | None) -> list[bytes]:
     return words + [TWICE] * sum(map(eq, words, words[1:]))
 
 
-def word_parts(word: bytes) -> np.ndarray:
-    """Buckets of a word and of its n-grams of three to five bytes."""
+def word_parts(word: bytes) -> list[int]:
+    """Buckets of a word and of its n-grams of three and four bytes."""
     marked = b"<" + word[:64] + b">"
-    grams = {marked[i : i + n] for n in (3, 4, 5) for i in range(len(marked) - n + 1)}
-    return np.array([xxhash.xxh32_intdigest(part) % BUCKETS for part in sorted({word, *grams})], np.int64)
+    grams = [marked[i : i + n] for n in (3, 4) for i in range(len(marked) - n + 1)]
+    return [crc32(part) % BUCKETS for part in (word, *grams)]
 
 
 def features(text: bytes | None, cache: WordCache) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +62,7 @@ def features(text: bytes | None, cache: WordCache) -> tuple[np.ndarray, np.ndarr
         return np.empty(0, np.int64), np.empty(0, np.float32)
     parts = [cache[word] for word in words]
     shares = np.repeat([n / len(p) for n, p in zip(words.values(), parts, strict=True)], [len(p) for p in parts])
-    buckets, at = np.unique(np.concatenate(parts), return_inverse=True)
+    buckets, at = np.unique(np.fromiter(chain.from_iterable(parts), np.int64), return_inverse=True)
     return buckets, (np.bincount(at, shares) / words.total()).astype(np.float32)
 
 
@@ -121,8 +122,13 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     text = docs.columns.index("text")
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of_part = parts.value
-        cache = WordCache(lambda word: float(of_part[word_parts(word)].mean()))
+        of_part = parts.value.tolist()
+
+        def of_word(word: bytes) -> float:
+            own = word_parts(word)
+            return sum(map(of_part.__getitem__, own)) / len(own)
+
+        cache = WordCache(of_word)
         for batch in batches:
             logits = []
             for value in batch.column(text).cast(pa.binary()):
