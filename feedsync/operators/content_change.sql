@@ -59,7 +59,7 @@ decided AS (
     FROM plan
 ),
 ok AS (
-    SELECT DISTINCT d.url, d.rel_path, sha256(o.body) AS checksum
+    SELECT DISTINCT d.url, d.rel_path, sha256(coalesce(o.body, ''::BLOB)) AS checksum
     FROM decided d JOIN origin_files o ON o.url = d.url
     WHERE d.decision = 'fetch' AND o.http_status = 200
 )

@@ -54,16 +54,18 @@ def origin_answers(urls: DataFrame, origin: DataFrame, keep_body: bool = False)
 
     Returns url, http_status (404 when the origin has no row, null when the request
     failed), failure, length and checksum (both only for 200), and ``body`` on request.
+    A 200 without a body served zero bytes.
     """
     wanted = urls.select("url").distinct()
+    served = F.coalesce("body", F.lit(b""))
     cols = [
         F.col("http_status"),
         F.col("failure"),
-        F.when(F.col("http_status") == 200, F.length("body").cast("long")).alias("length"),
-        F.when(F.col("http_status") == 200, sha256_hex(F.col("body"))).alias("checksum"),
+        F.when(F.col("http_status") == 200, F.length(served).cast("long")).alias("length"),
+        F.when(F.col("http_status") == 200, sha256_hex(served)).alias("checksum"),
     ]
     if keep_body:
-        cols.append(F.when(F.col("http_status") == 200, F.col("body")).alias("body"))
+        cols.append(F.when(F.col("http_status") == 200, served).alias("body"))
     answered = facts_for_keys(origin, wanted, "url", cols)
     unanswered = wanted.join(origin.select("url"), "url", "left_anti").select(
         "url",

@@ -2,13 +2,15 @@
 
 Each job takes (spark, folder[, run_id]) where ``folder`` holds the state tables, loads
 them into a new workspace under the session's shared folder, runs the job there and
-returns what it stored, read back from storage.  ``run_id`` defaults to the smallest
+returns what it stored, read back from storage.  Of the landing files, only those that
+the job replaces, copies or deletes are written to the workspace.  ``run_id`` defaults to the smallest
 run id.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +23,10 @@ from feedsync.operators.catalog import entry_naming
 from feedsync.operators.error_log import RECORD_COLUMNS, iso_instant
 from feedsync.operators.ledgers import DEFAULT_AS_OF, current_publish_ledger, upload_rows_under
 from feedsync.operators.objects import DATA_PREFIX
-from feedsync.plans.ingest import INGEST_COLUMNS, ingest
+from feedsync.plans.ingest import INGEST_COLUMNS, INGEST_SCHEMA, ingest
 from feedsync.plans.publish import PUBLISH_COLUMNS, publish
 from feedsync.plans.workspace import PARTS, Workspace, run_clock
 from feedsync.session import new_work_dir
-from feedsync.sources.filetree import digest_files, spread
 from feedsync.sources.origin import TableOrigin
 from feedsync.sources.tables import SyncTables
 
@@ -33,7 +34,9 @@ from feedsync.sources.tables import SyncTables
 def loaded_workspace(spark: SparkSession, folder: str, *parts: str) -> tuple[SyncTables, Workspace]:
     """A new workspace that holds the folder's state tables, or only the ``parts`` named."""
     t = SyncTables(spark, folder)
-    return t, Workspace.create(spark).import_tables(t, parts=parts or PARTS)
+    parts = parts or PARTS
+    ws = Workspace.create(spark).import_tables(t, parts=tuple(p for p in parts if p != "landing"))
+    return t, ws.attach_landing(t.landing) if "landing" in parts else ws
 
 
 def pick_run(t: SyncTables, run_id: int | None) -> DataFrame:
@@ -44,7 +47,7 @@ def pick_run(t: SyncTables, run_id: int | None) -> DataFrame:
 
 def landing_facts(ws: Workspace) -> DataFrame:
     """The landing tree as stored: rel_path, length, checksum (read back from storage)."""
-    return digest_files(spread(ws.landing_listing()), ws.landing_root)
+    return ws.landing_digests(ws.landing_listing())
 
 
 # --- ingest -----------------------------------------------------------------------------
@@ -55,6 +58,16 @@ def ingest_run(spark, folder, run_id=None) -> DataFrame:
     return ingest(ws, pick_run(t, run_id), TableOrigin(t.origin)).outcomes.select(*INGEST_COLUMNS)
 
 
+def ingest_run_by_id(spark, folder) -> DataFrame:
+    """One ingest of every run, each in a workspace of its own; one row per run and catalog entry."""
+    outcomes = []
+    for row in SyncTables(spark, folder).runs.select("run_id").orderBy("run_id").collect():
+        rows = ingest_run(spark, folder, row.run_id)
+        outcomes.append(rows.select(F.lit(row.run_id).cast("long").alias("run_id"), *INGEST_COLUMNS))
+    none = spark.createDataFrame([], f"run_id long, {INGEST_SCHEMA}")
+    return reduce(DataFrame.unionByName, outcomes, none)
+
+
 def land_files(spark, folder, run_id=None) -> DataFrame:
     """The landing tree after one run's ingest."""
     t, ws = loaded_workspace(spark, folder)
@@ -244,7 +257,7 @@ def run_history_replay(spark, folder, root: str = "/srv/landing") -> DataFrame:
 
 
 __all__ = [
-    "fetch_files", "known_missing_forget", "stale_ledger", "error_log_scan", "ingest_run", "land_files", "fetch_ledger_upsert", "error_log", "fetch_ledger_reset", "known_missing_add",
+    "fetch_files", "known_missing_forget", "stale_ledger", "error_log_scan", "ingest_run", "ingest_run_by_id", "land_files", "fetch_ledger_upsert", "error_log", "fetch_ledger_reset", "known_missing_add",
     "ledger_compact", "publish_run", "publish_ledger_upsert", "delete_published", "object_put", "sync_run",
     "run_history_replay",
 ]

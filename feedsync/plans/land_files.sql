@@ -62,7 +62,7 @@ answers AS (
     SELECT d.url,
            CASE WHEN o.url IS NULL THEN 404 ELSE o.http_status END AS http_status,
            o.failure,
-           CASE WHEN o.http_status = 200 THEN sha256(o.body) END AS checksum
+           CASE WHEN o.http_status = 200 THEN sha256(coalesce(o.body, ''::BLOB)) END AS checksum
     FROM (SELECT DISTINCT url FROM decided WHERE decision = 'fetch') d LEFT JOIN origin_files o ON o.url = d.url
 ),
 classified AS (
@@ -97,7 +97,7 @@ final AS (
     WHERE run_id = (SELECT min(run_id) FROM sync_runs)
 ),
 landed AS (
-    SELECT f.rel_path, o.body FROM final f JOIN origin_files o ON o.url = f.url WHERE f.outcome IN ('new', 'changed')
+    SELECT f.rel_path, coalesce(o.body, ''::BLOB) AS body FROM final f JOIN origin_files o ON o.url = f.url WHERE f.outcome IN ('new', 'changed')
 ),
 backups AS (
     SELECT f.rel_path || '.old' AS rel_path, l.body

@@ -9,6 +9,7 @@ Layout under ``root`` (a URI on storage shared by all executors)::
     state/upload_ledger/w=<id>/   upload-ledger writes: local_path, s3_key, checksum, recorded_at
     state/known_missing/<n>-<id>/ snapshots of the known-missing file (one URL per line)
     state/errors/w=<id>/          error records as JSON Lines
+    state/taken/w=<id>/           paths of attached files that have been written to the landing tree
     runs/<id>/                    journal and outcome tables of each run
 
 Every log is append-only, and each writer (a run, an import) owns one ``w=<id>`` folder
@@ -26,9 +27,11 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedsync.functions.content import sha256_hex
+from feedsync.functions.keyed import facts_for_keys
 from feedsync.operators.ledgers import current_fetch_ledger
 from feedsync.session import new_work_dir, prepare_session
-from feedsync.sources.filetree import exists, join, list_tree, resolve, write_atomic, write_files
+from feedsync.sources.filetree import digest_files, exists, join, list_tree, resolve, spread, write_atomic, write_files
 from feedsync.sources.objectstore import ObjectStore
 
 FETCH_LOG_SCHEMA = "url string, checksum string, saved_at timestamp"
@@ -60,6 +63,7 @@ class Workspace:
         prepare_session(spark)
         self.spark = spark
         self.root = root.rstrip("/")
+        self.attached: DataFrame | None = None
         if not _new and not self.has(f"{self.root}/{MARKER}"):
             raise NotAWorkspace(f"{self.root} was not created as a workspace")
 
@@ -307,8 +311,46 @@ class Workspace:
 
     # --- landing tree ----------------------------------------------------------------------
 
+    @property
+    def taken_path(self) -> str:
+        return f"{self.root}/state/taken"
+
+    def attach_landing(self, files: DataFrame) -> "Workspace":
+        """Count the files of a table (rel_path, body, modified_at) as part of the landing tree.
+
+        They stay in the table until ``take_files`` writes those that a run replaces, copies or
+        deletes.  A workspace that is opened again needs the same table attached again.
+        """
+        self.attached = files.select("rel_path", F.coalesce("body", F.lit(b"")).alias("body"), "modified_at")
+        return self
+
+    def _not_taken(self, files: DataFrame, exclude_writer: str | None = None) -> DataFrame:
+        """Rows of attached files that haven't been written to the tree."""
+        return files.join(self._read_log(self.taken_path, "rel_path string", exclude_writer), "rel_path", "left_anti")
+
+    def take_files(self, paths: DataFrame, writer: str) -> None:
+        """Write the attached files at ``paths.rel_path`` to the landing tree."""
+        if self.attached is None:
+            return
+        wanted = self._not_taken(paths.select("rel_path").distinct(), exclude_writer=writer)
+        files = self.attached.join(wanted, "rel_path", "left_semi")
+        write_files(files, self.landing_root).select("rel_path").write.mode("overwrite").parquet(f"{self.taken_path}/w={writer}")
+
     def landing_listing(self) -> DataFrame:
-        return list_tree(self.spark, self.landing_root)
+        """rel_path, length and modified_at of every file in the landing tree."""
+        tree = list_tree(self.spark, self.landing_root)
+        if self.attached is None:
+            return tree
+        sizes = self.attached.select("rel_path", F.length("body").cast("long").alias("length"), "modified_at")
+        return tree.unionByName(self._not_taken(sizes))
+
+    def landing_digests(self, paths: DataFrame) -> DataFrame:
+        """rel_path, length and checksum of the files at ``paths.rel_path``; missing or unreadable ones have no row."""
+        tree = digest_files(spread(paths.select("rel_path")), self.landing_root)
+        if self.attached is None:
+            return tree
+        facts = [F.length("body").cast("long").alias("length"), sha256_hex(F.col("body")).alias("checksum")]
+        return tree.unionByName(self._not_taken(facts_for_keys(self.attached, paths, "rel_path", facts)))
 
 
 def run_clock(previous: datetime | None = None) -> datetime:
