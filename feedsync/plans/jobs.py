@@ -206,9 +206,10 @@ def object_put(spark, folder) -> DataFrame:
         "body",
         content_type_col(F.col("rel_path")).alias("content_type"),
     )
-    ws.objects.put_bytes(rows).write.mode("overwrite").parquet(f"{ws.root}/runs/object-put")
+    types_path = f"{ws.root}/state/object_types/w=object-put"
+    ws.objects.put_bytes(rows).select("s3_key", "content_type").write.mode("overwrite").parquet(types_path)
     stored = ws.objects.list_objects(spark, [bucket]).select("s3_key", "size")
-    return stored.join(rows.select("s3_key", "content_type"), "s3_key")
+    return stored.join(spark.read.parquet(types_path), "s3_key")
 
 
 # --- sync ----------------------------------------------------------------------------------

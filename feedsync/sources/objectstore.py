@@ -102,7 +102,10 @@ class ObjectStore:
         )
 
     def put_bytes(self, rows: DataFrame) -> DataFrame:
-        """Write (bucket, s3_key, body, content_type) rows as objects; returns bucket, s3_key, size."""
+        """Write (bucket, s3_key, body, content_type) rows as objects; returns bucket, s3_key, size, content_type.
+
+        Object stores keep the type as metadata; on a file system the returned rows are its only record.
+        """
         store = self
 
         def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,10 +122,12 @@ class ObjectStore:
                     sizes.append(len(body or b""))
                 yield pa.RecordBatch.from_pydict(
                     {"bucket": pa.array(d["bucket"], pa.string()), "s3_key": pa.array(d["s3_key"], pa.string()),
-                     "size": pa.array(sizes, pa.int64())}
+                     "size": pa.array(sizes, pa.int64()), "content_type": pa.array(d["content_type"], pa.string())}
                 )
 
-        return rows.select("bucket", "s3_key", "body", "content_type").mapInArrow(put, "bucket string, s3_key string, size long")
+        return rows.select("bucket", "s3_key", "body", "content_type").mapInArrow(
+            put, "bucket string, s3_key string, size long, content_type string"
+        )
 
     def delete_objects(self, rows: DataFrame) -> DataFrame:
         """Delete (bucket, s3_key) objects; an absent key is a success."""
