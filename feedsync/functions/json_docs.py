@@ -9,6 +9,7 @@ and the fields are returned as typed columns; all further work stays in the JVM.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -20,6 +21,14 @@ ERROR_RECORD = StructType(
     [StructField("ok", BooleanType())] + [StructField(f, StringType()) for f in ERROR_FIELDS]
 )
 
+#: Half of a surrogate pair: JSON can escape one alone, but text in UTF-8 can't hold it.
+LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
+def _string_or_none(v):
+    """A string with U+FFFD for each lone surrogate; None for any other value."""
+    return LONE_SURROGATE.sub("\ufffd", v) if isinstance(v, str) else None
+
 
 def _error_record(line):
     if line is None:
@@ -30,7 +39,7 @@ def _error_record(line):
         return {"ok": False}
     if not isinstance(obj, dict) or not all(isinstance(obj.get(f), str) for f in ERROR_FIELDS):
         return {"ok": False}
-    return {"ok": True, **{f: obj[f] for f in ERROR_FIELDS}}
+    return {"ok": True, **{f: _string_or_none(obj[f]) for f in ERROR_FIELDS}}
 
 
 def _frame(rows: list[dict], string_cols, other_cols=()) -> pd.DataFrame:
@@ -60,10 +69,6 @@ STATE_DOC = StructType(
 )
 
 
-def _string_or_none(v):
-    return v if isinstance(v, str) else None
-
-
 def _state_doc(kind, body):
     """(reason, entries) of one state document.
 
@@ -85,14 +90,14 @@ def _state_doc(kind, body):
             return {"reason": "no_checksums", "entries": None}
         return {
             "reason": None,
-            "entries": [{"key": k, "s3_key": None, "checksum": _string_or_none(v)} for k, v in inner.items()],
+            "entries": [{"key": _string_or_none(k), "s3_key": None, "checksum": _string_or_none(v)} for k, v in inner.items()],
         }
     entries = []
     for k, v in obj.items():
         if isinstance(v, dict):
-            entries.append({"key": k, "s3_key": _string_or_none(v.get("s3_key")), "checksum": _string_or_none(v.get("checksum"))})
+            entries.append({"key": _string_or_none(k), "s3_key": _string_or_none(v.get("s3_key")), "checksum": _string_or_none(v.get("checksum"))})
         else:
-            entries.append({"key": k, "s3_key": None, "checksum": None})
+            entries.append({"key": _string_or_none(k), "s3_key": None, "checksum": None})
     return {"reason": None, "entries": entries}
 
 

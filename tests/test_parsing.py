@@ -62,6 +62,17 @@ def test_error_log_scan_is_strict(spark):
     assert quarantined == set(range(len(ERROR_LINES))) - {g[0] for g in got}
 
 
+def test_escaped_half_of_a_surrogate_pair(spark):
+    half = r'a\ud800b'
+    line = '{"timestamp": "2026-07-07T07:22:22Z", "type": "unknown", "url": "u", "detail": "%s \\ud83d\\ude00"}' % half
+    lines = spark.createDataFrame([(1, "x.log", 1, line)], "entry_id long, log_file string, line_no long, line string")
+    assert [r.detail for r in error_log_scan(lines).collect()] == ["a\ufffdb \U0001f600"]
+    body = '{"checksums": {"%s": "%s"}}' % (half, half)
+    docs = spark.createDataFrame([(1, "download_state", "/srv", datetime(2026, 1, 1), body)],
+                                 "doc_id long, kind string, data_root string, captured_at timestamp, body string")
+    assert [tuple(r)[1:] for r in fetch_ledger_scan(docs).collect()] == [("a\ufffdb", "a\ufffdb")]
+
+
 STATE_DOCS = [
     ("download_state", json.dumps({"checksums": {"u1": "abc123", "u2": "d" * 64, "u3": 7, "u4": None}})),
     ("download_state", '{"checksums": {"u1": "first", "u1": "last"}}'),
