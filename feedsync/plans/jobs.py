@@ -22,8 +22,9 @@ from feedsync.operators import fetching as _fetching
 from feedsync.operators.catalog import entry_naming
 from feedsync.operators.error_log import RECORD_COLUMNS, iso_instant
 from feedsync.operators.ledgers import DEFAULT_AS_OF, current_publish_ledger, upload_rows_under
-from feedsync.operators.objects import DATA_PREFIX
+from feedsync.operators.objects import DATA_PREFIX, DEFAULT_BUCKET
 from feedsync.plans.ingest import INGEST_COLUMNS, INGEST_SCHEMA, ingest
+from feedsync.plans.objects import bucket_after_publish, delete_orphans
 from feedsync.plans.publish import PUBLISH_COLUMNS, publish
 from feedsync.plans.workspace import PARTS, Workspace, run_clock
 from feedsync.session import new_work_dir
@@ -196,10 +197,23 @@ def delete_published(spark, folder, run_id=None) -> DataFrame:
     return ws.landing_listing().select("rel_path")
 
 
+def publish_files(spark, folder, run_id=None) -> DataFrame:
+    """The listing of the run's bucket (s3_key, size) after one publish copied its files."""
+    t, ws = loaded_workspace(spark, folder, "landing", "fetch_log", "upload_log")
+    run = pick_run(t, run_id)
+    return bucket_after_publish(ws, publish(ws, run).run_key, t.bucket, run.first()["bucket"])
+
+
+def object_delete(spark, folder, bucket: str = DEFAULT_BUCKET) -> DataFrame:
+    """The bucket's objects (s3_key, size) after deleting those under 'data/' that no ledger row names."""
+    t, ws = loaded_workspace(spark, folder, "upload_log")
+    return delete_orphans(ws, t.bucket, bucket, t.upload_log)
+
+
 def object_put(spark, folder) -> DataFrame:
     """Store every landing file as an object under 'data/' with its content type."""
     t, ws = loaded_workspace(spark, folder, "upload_log")
-    bucket = "trip-archive"
+    bucket = DEFAULT_BUCKET
     rows = t.landing.select(
         F.lit(bucket).alias("bucket"),
         F.concat(F.lit(DATA_PREFIX), F.col("rel_path")).alias("s3_key"),
@@ -259,6 +273,6 @@ def run_history_replay(spark, folder, root: str = "/srv/landing") -> DataFrame:
 
 __all__ = [
     "fetch_files", "known_missing_forget", "stale_ledger", "error_log_scan", "ingest_run", "ingest_run_by_id", "land_files", "fetch_ledger_upsert", "error_log", "fetch_ledger_reset", "known_missing_add",
-    "ledger_compact", "publish_run", "publish_ledger_upsert", "delete_published", "object_put", "sync_run",
+    "ledger_compact", "publish_run", "publish_ledger_upsert", "delete_published", "publish_files", "object_delete", "object_put", "sync_run",
     "run_history_replay",
 ]
