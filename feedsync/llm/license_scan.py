@@ -1,7 +1,7 @@
 """Licences named or granted in a text, recognised sentence by sentence.
 
-A text is cut into sentences, each is normalised, and known licence sentences become identifiers.  Ordered rules then
-turn the sequence of identifiers into licences: a rule that needs several sentences comes before those that need fewer,
+A text is normalised to words and the places where sentences may end; known licence sentences between two such places
+become identifiers.  Ordered rules then turn the sequence of identifiers into licences: a rule that needs several sentences comes before those that need fewer,
 and what one rule has used is gone for the next.  All of it is column expressions; no row leaves its task.
 
 Defined results: null and empty texts have no sentences; a text may name several licences, returned in the order
@@ -10,6 +10,9 @@ of the text; known sentences that complete no rule make ``status`` 'incomplete'.
 
 from __future__ import annotations
 
+import re
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,16 +103,32 @@ RULES = [
 STEMS = ("licen", "permi", "warrant", "copyright", "redistribut")
 
 
-def _sentences(text: Column) -> Column:
-    """Normalised sentences: a full stop, colon, semicolon or blank line ends one, a line break doesn't."""
-    parts = F.split(F.lower(text), r"[.:;](?=\s|$)|\n\s*\n")
-    return F.transform(parts, lambda s: F.trim(F.regexp_replace(s, r"[^a-z0-9.\x{80}-\x{10FFFF}]+", " ")))
+#: A known sentence from one sentence end to another, whatever ends lie between its own words; longer ones go first.
+KNOWN = "(?<=[\r\n])(?:{})(?=[\r\n])".format(
+    "|".join(
+        re.escape(sentence).replace(r"\ ", "[ \n]++")
+        for sentence in sorted(chain.from_iterable(SENTENCES.values()), key=len, reverse=True)
+    )
+)
+
+
+def _words(text: Column) -> Column:
+    """Lower-case words apart by a space, by a line feed where a sentence or line may end, or by a carriage return at a blank line."""
+    text = F.regexp_replace(F.translate(F.lower(text), "\r", " "), r"\n\s*\n", "\r")
+    text = F.regexp_replace(text, r"[.:;](?=\s|$)", "\n")
+    text = F.regexp_replace(text, r"[^a-z0-9.\r\n\x{80}-\x{10FFFF}]+", " ")
+    return F.concat(F.lit("\n"), F.regexp_replace(text, r"(?<=^|[\r\n]) | (?=[\r\n]|$)", ""), F.lit("\n"))
+
 
+def _identifiers(text: Column) -> Column:
+    """Identifiers of the known sentences, in the order of the text.
 
-def _identifiers(sentences: Column) -> Column:
-    known = {sentence: name for name, forms in SENTENCES.items() for sentence in forms}
-    names = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
-    return F.transform(F.filter(sentences, lambda s: s.isin(*known)), lambda s: names[s])
+    A sentence may run over several lines, stand on a line of its own after one without an end, or hold colons,
+    semicolons and abbreviations itself.
+    """
+    names = F.create_map(*(F.lit(x) for name, forms in SENTENCES.items() for form in forms for x in (form, name)))
+    found = F.regexp_extract_all(_words(text), F.lit(KNOWN), F.lit(0))
+    return F.transform(found, lambda s: names[F.regexp_replace(s, r"[ \n]+", " ")])
 
 
 def licences_of(identifiers: Column) -> Column:
@@ -123,12 +142,8 @@ def licences_of(identifiers: Column) -> Column:
 def scan_licences(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: doc_id, sentence_ids, licences, status ('none', 'incomplete' or 'licensed')."""
     text = F.coalesce("text", F.lit(""))
-    # A sentence may run over several lines, or stand on a line of its own after one without an end.
-    whole, lines = _identifiers(_sentences(text)), _identifiers(_sentences(F.replace(text, F.lit("\n"), F.lit("\n\n"))))
     hinted = F.lower(text).rlike("|".join(STEMS))
-    found = docs.select("doc_id", F.when(hinted, F.struct(whole.alias("whole"), lines.alias("lines"))).alias("ids"))
-    best = F.when(F.size("ids.lines") > F.size("ids.whole"), F.col("ids.lines")).otherwise(F.col("ids.whole"))
-    named = found.select("doc_id", F.coalesce(best, F.array().cast("array<string>")).alias("sentence_ids"))
+    named = docs.select("doc_id", F.when(hinted, _identifiers(text)).otherwise(F.array().cast("array<string>")).alias("sentence_ids"))
     named = named.withColumn("licences", licences_of(F.col("sentence_ids")))
     status = F.when(F.size("licences") > 0, "licensed").when(F.size("sentence_ids") > 0, "incomplete").otherwise("none")
     return named.withColumn("status", status)

@@ -34,6 +34,79 @@ def test_licences_are_found(docs):
     assert got == {i: c[1:] for i, c in cases.items()}
 
 
+GPL = """This program is free software{} you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation{} either version {} of the License, or
+(at your option) any later version."""
+ISC = """Permission to use, copy, modify, {} distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+CC = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+#: Known sentences as they are usually written.
+WORDINGS = {
+    "MitGrant": [MIT[: MIT.index("#\n")]],
+    "MitNotice": [MIT[MIT.index("The above") : MIT.index("#\n# THE")]],
+    "AsIs": [MIT[MIT.index("THE SOFTWARE IS") :]],
+    "IscGrant": [ISC.format("and/or"), ISC.format("and")],
+    "BsdGrant": [
+        "Redistribution and use in source and binary forms, with or without\n"
+        "modification, are permitted provided that the following conditions are met:"
+    ],
+    "BsdSource": [
+        "1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions and the following disclaimer."
+    ],
+    "BsdBinary": [
+        "2. Redistributions in binary form must reproduce the above copyright notice,\n   this list of conditions and the following"
+        " disclaimer in the documentation\n   and/or other materials provided with the distribution."
+    ],
+    "BsdEndorse": [
+        "3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products"
+        " derived from\n   this software without specific prior written permission."
+    ],
+    "ApacheName": [
+        "Licensed under the Apache License, Version 2.0.",
+        'Licensed under the Apache License, Version 2.0 (the "License");',
+        "Released under the Apache License, Version 2.0.",
+        "// SPDX-License-Identifier: Apache-2.0",
+    ],
+    "ApacheObey": ["you may not use this file except in compliance with the License."],
+    "GplFree": [GPL.format(":", ",", 3), "# SPDX-License-Identifier: GPL-3.0-or-later"],
+    "Gpl2Free": [GPL.format(";", ";", 2), "# SPDX-License-Identifier: GPL-2.0-or-later"],
+    "GplName": [
+        "This work is licensed under the GNU General Public License, version 3.",
+        "Licensed under the GNU General Public License, version 3.",
+        "Released under the GNU General Public License, version 3.",
+        "/* SPDX-License-Identifier: GPL-3.0-only */",
+    ],
+    "MitName": ["Released under the MIT License.", "Licensed under the MIT license.", "SPDX-License-Identifier: MIT"],
+    "BsdName": [
+        "Released under the BSD 3-Clause License.", "Licensed under the BSD 3-Clause License.", "SPDX-License-Identifier: BSD-3-Clause"
+    ],
+    "MplName": [
+        "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed",
+        "Licensed under the Mozilla Public License, version 2.0.",
+        "SPDX-License-Identifier: MPL-2.0",
+    ],
+    "CcByNcName": ["Licensed under CC BY-NC 4.0.", CC.format("-NonCommercial"), "SPDX-License-Identifier: CC-BY-NC-4.0"],
+    "CcByName": ["Licensed under CC BY 4.0.", CC.format(""), "SPDX-License-Identifier: CC-BY-4.0"],
+}
+
+
+def test_every_sentence_is_found_in_its_usual_wording(docs):
+    assert {name: len(forms) for name, forms in WORDINGS.items()} == {name: len(forms) for name, forms in SENTENCES.items()}
+    cases = [(name, text) for name, forms in WORDINGS.items() for text in forms]
+    around = ("{}", "int a;\n\n{}\n\nint b;", "no end here\r\n{}\r\nint b;")
+    rows = [(i * 10 + k, form.format(text)) for i, (_, text) in enumerate(cases) for k, form in enumerate(around)]
+    got = {r.doc_id: r.sentence_ids for r in scan_licences(docs(rows)).collect()}
+    for i, text in rows:
+        assert got[i] == [cases[i // 10][0]], text
+
+
+def test_words_of_a_longer_sentence_or_across_a_blank_line_are_no_licence(docs):
+    texts = ["It is not released under the MIT license.", "Released under the MIT license or another.", "Released under\n\nthe MIT license."]
+    assert [r.status for r in scan_licences(docs([*enumerate(texts)])).collect()] == ["none"] * 3
+
+
 def test_every_sentence_has_a_stem_and_every_rule_known_sentences():
     for forms in SENTENCES.values():
         for sentence in forms:
