@@ -118,3 +118,9 @@ def test_every_sentence_has_a_stem_and_every_rule_known_sentences():
 def test_no_python_in_the_plan(docs, capsys):
     scan_licences(docs([(1, "x")])).explain()
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
+
+
+def test_licences_after_a_wrapped_one_are_kept(docs):
+    text = MIT + "\n\nThe fonts have no full stop here\nLicensed under the Apache License, Version 2.0.\n"
+    (row,) = scan_licences(docs([(1, text)])).collect()
+    assert (row.licences, row.status) == (["MIT", "Apache-2.0"], "licensed")
