@@ -20,6 +20,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -39,9 +40,11 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 def byte_level_encoder(path: str):
     """``text -> ids`` for the byte-level BPE vocabulary of a tokenizer file.
 
-    The same ids as the file's own library gives, several times faster.
+    The same ids as the file's own library gives, several times faster.  Texts that the fast encoder can't split, such as
+    those with over a million white-space characters in a row, go to that library.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
@@ -50,7 +53,15 @@ def byte_level_encoder(path: str):
     special = {token["content"]: token["id"] for token in spec["added_tokens"]}
     ranks = {bytes(letters[c] for c in token): n for token, n in spec["model"]["vocab"].items() if token not in special}
     encoding = tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: encoding.encode(text, allowed_special="all")
+    library = cache(lambda: Tokenizer.from_file(path))
+
+    def encode(text: str) -> list[int]:
+        try:
+            return encoding.encode(text, allowed_special="all")
+        except ValueError:
+            return library().encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 class Run(NamedTuple):

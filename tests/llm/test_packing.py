@@ -75,5 +75,10 @@ def test_encoder_gives_the_library_s_ids():
         assert encode(text) == library.encode(text, add_special_tokens=False).ids
 
 
+def test_a_million_spaces_are_encoded():
+    text = "a" + " " * 1_100_000 + "b\n"
+    assert byte_level_encoder(TOKENIZER)(text) == Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table(docs):
     assert pack(docs([]), TOKENIZER).collect() == []
