@@ -2,18 +2,20 @@
 
 A word's best segmentation is the one with the highest sum of piece scores.  An Aho-Corasick automaton lists
 the vocabulary pieces that end at each character; dynamic programming carries the best score and its number of
-pieces.  On a tie the longest last piece wins, as in the tokenizer itself.  Words are counted once and remembered.
+pieces.  On a tie the longest last piece wins, as in the tokenizer itself.  No piece has a space after another character, or a line feed or tab beside one, so a text falls
+into words with the spaces before them; each is counted once and remembered.
 
 The vocabulary comes from a public piece file.  Its pieces are ordered by frequency; their log-probabilities follow
 Zipf's law.  Characters outside it count as the bytes that stand for them.
 
-Defined results: null, empty and blank texts have no tokens; runs of white space count as one space.
+Defined results: null and empty texts have no tokens; any other text starts with one more space, as in the tokenizer.
 """
 
 from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from feedsync.llm.text import WordCache, documents
 
 SPACE = "▁"
+#: A word with the spaces before it, spaces without a word, or one line break or tab.  Pieces may hold a carriage return.
+CHUNK = re.compile(rb" *[^ \t\n\v\f]+| +|[\t\n\v\f]")
 #: What a character outside the vocabulary costs below the rarest piece.
 UNKNOWN_PENALTY = 10.0
 
@@ -74,13 +78,14 @@ def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of_word = piece_counter(unigram_pieces(vocabulary))
-        cache = WordCache(lambda word: of_word(SPACE + word.decode()))
+        cache = WordCache(lambda chunk: of_word(chunk.decode().replace(" ", SPACE)))
         for batch in batches:
             words, tokens = [], []
             for text in batch.column(1):
-                found = (text.as_py() or b"").split()
-                words.append(len(found))
-                tokens.append(sum(map(cache.__getitem__, found)))
+                content = text.as_py() or b""
+                words.append(len(content.split()))
+                spaced = b" " + content.replace(SPACE.encode(), b" ") if content else b""
+                tokens.append(sum(map(cache.__getitem__, CHUNK.findall(spaced))))
             columns = [batch.column(0), pa.array(words, pa.int64()), pa.array(tokens, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_tokens"])
 
