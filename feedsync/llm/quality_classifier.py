@@ -1,6 +1,7 @@
 """A text quality classifier on learned subword vectors.
 
-A word is the mean of the vectors of its hashed parts: the word itself and its character n-grams.  Of word pairs, those
+A word is the mean of the vectors of its hashed parts: the word itself and its character n-grams.  A long word, such as a
+paragraph in a script without spaces, counts as one word for each of its slices.  Of word pairs, those
 of a word with itself share one vector, which shows texts that stutter.  A document is the
 mean of its words and such pairs, and a softmax layer gives the probability of each label.  Vectors and layer are
 learned together by stochastic gradient descent.
@@ -32,6 +33,8 @@ from feedsync.llm.text import WordCache, documents
 BUCKETS = 1 << 16
 #: Labelled documents to learn from, at most.
 EXAMPLES = 2000
+#: Longer words are cut into slices with so many n-grams of each length.
+SLICE = 64
 #: Stands for a pair of equal words; no word holds a space.
 TWICE = b"twice "
 
@@ -42,16 +45,27 @@ class Model(NamedTuple):
     bias: np.ndarray
 
 
+def slices(word: bytes) -> list[bytes]:
+    """A word, or the slices of a long one, each after a space; together they have the n-grams of the whole."""
+    if len(word) <= SLICE:
+        return [word]
+    marked = b"<" + word + b">"
+    return [b" " + marked[at : at + SLICE + 3] for at in range(0, len(marked) - 2, SLICE)]
+
+
 def words_of(text: bytes | None) -> list[bytes]:
-    """Words of a text in lower case, and the mark of a pair for each word that repeats the one before."""
+    """Words of a text in lower case, long ones in slices, and the mark of a pair for each word that repeats the one before."""
     words = (text or b"").lower().split()
-    return words + [TWICE] * sum(map(eq, words, words[1:]))
+    pairs = [TWICE] * sum(map(eq, words, words[1:]))
+    if max(map(len, words), default=0) > SLICE:
+        words = [part for word in words for part in slices(word)]
+    return words + pairs
 
 
 def word_parts(word: bytes) -> list[int]:
-    """Buckets of a word and of its n-grams of three and four bytes."""
-    marked = b"<" + word[:64] + b">"
-    grams = [marked[i : i + n] for n in (3, 4) for i in range(len(marked) - n + 1)]
+    """Buckets of a word or slice and of its n-grams of three and four bytes."""
+    marked = word[1:] if word.startswith(b" ") else b"<" + word + b">"
+    grams = [marked[i : i + n] for n in (3, 4) for i in range(min(SLICE, len(marked) - n + 1))]
     return [crc32(part) % BUCKETS for part in (word, *grams)]
 
 

@@ -1,8 +1,9 @@
 import random
+from zlib import crc32
 
 import pytest
 
-from feedsync.llm.quality_classifier import document_quality, drop_low_quality, quality_model, score
+from feedsync.llm.quality_classifier import BUCKETS, SLICE, document_quality, drop_low_quality, quality_model, score, slices, word_parts, words_of
 from tests.conftest import data_dir
 
 
@@ -20,6 +21,25 @@ def test_learns_what_marks_a_label(docs, spark):
     assert sum(right) >= 190
 
 
+def test_long_words_are_judged_whole():
+    rng = random.Random(7)
+    for size in (SLICE, SLICE + 1, 2 * SLICE - 2, 2 * SLICE - 1, 2 * SLICE, 1000):
+        word = bytes(rng.choices(range(97, 123), k=size))
+        marked = b"<" + word + b">"
+        whole = sorted(crc32(marked[i : i + n]) % BUCKETS for n in (3, 4) for i in range(len(marked) - n + 1))
+        assert sorted(part for piece in slices(word) for part in word_parts(piece)[1:]) == whole
+    assert len(words_of(b"short " + b"x" * 100 * SLICE)) == 101
+
+
+def test_texts_without_spaces_are_told_apart_by_their_ends(docs, spark):
+    rng = random.Random(8)
+    letters = ["天地玄黃宇宙洪荒", "日月盈昃辰宿列張"]
+    rows = [(i, "同" * 30 + "".join(rng.choices(letters[i % 2], k=300))) for i in range(300)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, label int")
+    got = {r.doc_id: r.score for r in score(docs(rows), quality_model(docs(rows), labels)).collect()}
+    assert sum((got[i] >= 0.5) == (i % 2 == 1) for i in range(200, 300)) >= 95
+
+
 def test_held_out_quality(spark):
     folder = data_dir("sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
