@@ -5,7 +5,8 @@ of all words is the text's pseudo-likelihood.  The probability of a word has two
 the word's class, and the word's share of its class in the corpus.  Frequent words are classes of their own; the
 others are classed by their endings.
 
-Word counts and training cover the whole corpus.  Each task trains on its own texts, from the same start, and the
+Word counts and training cover the whole corpus.  Counts of frequent words are at hand in every task; those of all others
+are joined to the texts that hold them.  Each task trains on its own texts, from the same start, and the
 resulting parameters are averaged by number of words.
 
 Defined results: null, empty and blank texts have no words, a sum of 0 and no mean.
@@ -16,6 +17,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import compress
+from operator import not_
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +32,7 @@ from feedsync.llm.text import WordCache, documents, settle
 CLASSES = 64
 #: So many of the most frequent words are classes of their own.
 OWN_CLASSES = 32
-#: Words with a count of their own; rarer ones share what their class has left.
+#: So many of the most frequent words have their counts in every task; a join finds the others'.
 VOCABULARY = 50_000
 #: Neighbours looked at, by distance.
 WINDOW = (-2, -1, 1, 2)
@@ -40,16 +43,17 @@ BATCH = 512
 
 
 class Words(NamedTuple):
-    """Class of each frequent word, log-shares of words in their class, and those of classes in the corpus."""
+    """Class of each word that is one, log-counts of frequent words, and log-counts and log-shares of the classes."""
 
     own: dict[bytes, int]
-    shares: dict[bytes, float]
-    rare: np.ndarray
+    counts: dict[bytes, float]
+    sums: np.ndarray
     classes: np.ndarray
 
-    def look_up(self, word: bytes) -> tuple[int, float]:
-        kind = word_class(word, self.own)
-        return kind, self.shares.get(word, float(self.rare[kind]))
+    def look_up(self, word: bytes) -> tuple[int, float, bool]:
+        """Class, log-share of the class (less the log-count of a word that isn't frequent) and whether the word is frequent."""
+        kind, count = word_class(word, self.own), self.counts.get(word)
+        return kind, (count or 0.0) - float(self.sums[kind]), count is not None
 
 
 def word_class(word: bytes, own: dict[bytes, int]) -> int:
@@ -79,21 +83,22 @@ def count_words(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def learn_words(docs: DataFrame) -> Words:
-    counts = settle(count_words(docs), "words")
+def learn_words(counts: DataFrame) -> Words:
     frequent = [(bytes(r.word), r.n) for r in counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()]
     own = {word: n for n, (word, _) in enumerate(frequent[:OWN_CLASSES])}
-    known, sums = dict(frequent), np.zeros(CLASSES)
-    for word, n in frequent:
-        sums[word_class(word, own)] += n
-    all_words, all_kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # Rare words: evenly spread over the classes by ending, each as likely as the mean rare word.
-    others = CLASSES - OWN_CLASSES
-    left, kinds = (all_words - sums.sum()) / others + 1, (all_kinds - len(frequent)) / others + 1
-    sums[OWN_CLASSES:] += left
+
+    def by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(CLASSES, np.int64)
+        for batch in batches:
+            kinds = np.fromiter((word_class(word, own) for word in batch.column(0).to_pylist()), np.int64, len(batch))
+            np.add.at(sums, kinds, batch.column(1).to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES, dtype=np.int32)), pa.array(sums)], ["kind", "n"])
+
+    sums = np.zeros(CLASSES)
+    for kind, n in counts.select("word", "n").mapInArrow(by_class, "kind int, n long").groupBy("kind").agg(F.sum("n")).collect():
+        sums[kind] = n
     sums = np.maximum(sums, 1)
-    shares = {word: math.log(n / sums[word_class(word, own)]) for word, n in known.items()}
-    return Words(own, shares, np.log(left / kinds / sums), np.log(sums / sums.sum()))
+    return Words(own, {word: math.log(n) for word, n in frequent}, np.log(sums), np.log(sums / sums.sum()))
 
 
 def start_parameters(classes: np.ndarray) -> np.ndarray:
@@ -201,33 +206,44 @@ def train_everywhere(docs: DataFrame, words) -> np.ndarray:
 
 
 def score_texts(docs: DataFrame, words, flat: np.ndarray) -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_words, log_likelihood (the sum) and mean_log_likelihood."""
+    """One row per row of ``docs``: doc_id, n_words, known (the sum without the log-counts of rarer words) and those words."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = words.value
-        cache = WordCache(known.look_up, 200_000)
+        model = words.value
+        cache = WordCache(model.look_up, 200_000)
         for batch in batches:
-            sizes, sums = [], []
+            sizes, sums, others = [], [], []
             for text in batch.column(1):
                 found = (text.as_py() or b"").lower().split()
-                total = 0.0
+                total, rarer = 0.0, []
                 if found:
-                    kinds, shares = zip(*map(cache.__getitem__, found), strict=True)
+                    kinds, shares, frequent = zip(*map(cache.__getitem__, found), strict=True)
                     total = math.fsum(shares) + log_chances(flat, np.array(kinds))
+                    rarer = [{"word": word, "times": n} for word, n in Counter(compress(found, map(not_, frequent))).items()]
                 sizes.append(len(found))
                 sums.append(total)
-            means = [total / n if n else None for total, n in zip(sums, sizes, strict=True)]
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sums, pa.float64()), pa.array(means, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"])
+                others.append(rarer)
+            kind = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sums, pa.float64()), pa.array(others, kind)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "known", "rarer"])
 
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(score, "doc_id long, n_words long, log_likelihood double, mean_log_likelihood double")
+    return texts.mapInArrow(score, "doc_id long, n_words long, known double, rarer array<struct<word: binary, times: long>>")
 
 
 def pseudo_likelihood(docs: DataFrame) -> DataFrame:
-    """Train on ``docs`` and score each of them: see ``score_texts``."""
-    words = docs.sparkSession.sparkContext.broadcast(learn_words(docs))
-    return score_texts(docs, words, train_everywhere(docs, words))
+    """Train on ``docs`` and score each: doc_id, n_words, log_likelihood (the sum) and mean_log_likelihood."""
+    counts = settle(count_words(docs), "words")
+    words = docs.sparkSession.sparkContext.broadcast(learn_words(counts))
+    scored = score_texts(docs, words, train_everywhere(docs, words))
+    # Ids may repeat, so rows get numbers, which stay the same once they are stored.
+    scored = settle(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
+    rarer = scored.select("row", F.inline("rarer")).join(counts, "word")
+    rest = rarer.groupBy("row").agg(F.sum(F.col("times") * F.log("n")).alias("rest"))
+    total = F.col("known") + F.coalesce("rest", F.lit(0.0))
+    return scored.drop("rarer").join(rest, "row", "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"), F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_likelihood")
+    )
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+from feedsync.llm import masked_lm
 from feedsync.llm.masked_lm import pseudo_likelihood
 
 
@@ -29,5 +30,26 @@ def test_words_in_their_places_are_likelier(docs):
     assert got[0].log_likelihood == pytest.approx(got[0].mean_log_likelihood * 160)
 
 
+def test_joined_counts_give_the_same_scores(docs, monkeypatch):
+    rng = random.Random(2)
+    words = [f"w{i}" for i in range(200)]
+    rows = [(i % 90, " ".join(rng.choices(words, range(200, 0, -1), k=50))) for i in range(100)] + [(None, "w199 w199"), (7, None)]
+    scores = lambda: sorted((tuple(r) for r in pseudo_likelihood(docs(rows).coalesce(1)).collect()), key=str)
+    whole = scores()
+    monkeypatch.setattr(masked_lm, "VOCABULARY", masked_lm.OWN_CLASSES)
+    joined = scores()
+    assert len(joined) == len(rows)
+    assert [r[:2] for r in joined] == [r[:2] for r in whole]
+    assert [r[2] for r in joined] == pytest.approx([r[2] for r in whole])
+
+
+def test_rare_words_differ_by_their_counts(docs, monkeypatch):
+    monkeypatch.setattr(masked_lm, "VOCABULARY", 40)
+    frequent = " ".join(f"w{i}" for i in range(40))
+    rows = [(i, frequent) for i in range(500)] + [(1000 + i, "often") for i in range(100)] + [(2000 + i, "seven") for i in range(10)]
+    got = {r.doc_id: r.log_likelihood for r in pseudo_likelihood(docs(rows).coalesce(1)).collect()}
+    assert got[1000] - got[2000] == pytest.approx(math.log(10))
+
+
 def test_empty_table(docs):
     assert pseudo_likelihood(docs([])).collect() == []
