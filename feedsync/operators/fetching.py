@@ -49,11 +49,22 @@ def error_detail_col(status: Column, failure: Column) -> Column:
     )
 
 
-def origin_answers(urls: DataFrame, origin: DataFrame, keep_body: bool = False) -> DataFrame:
+def unanswered(wanted: DataFrame, origin: DataFrame) -> DataFrame:
+    """The answer 404 for each url of ``wanted`` that the origin has no row for."""
+    return wanted.join(origin.select("url"), "url", "left_anti").select(
+        "url",
+        F.lit(404).alias("http_status"),
+        F.lit(None).cast("string").alias("failure"),
+        F.lit(None).cast("long").alias("length"),
+        F.lit(None).cast("string").alias("checksum"),
+    )
+
+
+def origin_answers(urls: DataFrame, origin: DataFrame) -> DataFrame:
     """The origin's answer for each distinct url of ``urls``.
 
     Returns url, http_status (404 when the origin has no row, null when the request
-    failed), failure, length and checksum (both only for 200), and ``body`` on request.
+    failed), failure, length and checksum (both only for 200).
     A 200 without a body served zero bytes.
     """
     wanted = urls.select("url").distinct()
@@ -64,18 +75,7 @@ def origin_answers(urls: DataFrame, origin: DataFrame, keep_body: bool = False)
         F.when(F.col("http_status") == 200, F.length(served).cast("long")).alias("length"),
         F.when(F.col("http_status") == 200, sha256_hex(served)).alias("checksum"),
     ]
-    if keep_body:
-        cols.append(F.when(F.col("http_status") == 200, served).alias("body"))
-    answered = facts_for_keys(origin, wanted, "url", cols)
-    unanswered = wanted.join(origin.select("url"), "url", "left_anti").select(
-        "url",
-        F.lit(404).alias("http_status"),
-        F.lit(None).cast("string").alias("failure"),
-        F.lit(None).cast("long").alias("length"),
-        F.lit(None).cast("string").alias("checksum"),
-        *([F.lit(None).cast("binary").alias("body")] if keep_body else []),
-    )
-    return answered.unionByName(unanswered)
+    return facts_for_keys(origin, wanted, "url", cols).unionByName(unanswered(wanted, origin))
 
 
 def landing_digests(landing: DataFrame, paths: DataFrame) -> DataFrame:

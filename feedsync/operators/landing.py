@@ -109,9 +109,10 @@ def month_gaps(landing: DataFrame) -> DataFrame:
 def unmatched_landing_files(landing: DataFrame, runs: DataFrame) -> DataFrame:
     """Landing files no run's catalog names (leftovers, copies and foreign files)."""
     catalog_paths = entry_naming(runs).select("rel_path").distinct()
-    return landing.join(catalog_paths, "rel_path", "left_anti").select(
-        "rel_path", F.length("body").cast("long").alias("length")
-    )
+    files = landing.select("rel_path", F.length("body").cast("long").alias("length"))
+    # An anti join would be moved below the lengths, and the bodies with it; an outer join isn't.
+    named = files.join(catalog_paths.withColumn("_named", F.lit(True)), "rel_path", "left")
+    return named.filter(F.col("_named").isNull()).drop("_named")
 
 
 def landing_verify(fetch_log: DataFrame, landing: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:

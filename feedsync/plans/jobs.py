@@ -10,7 +10,6 @@ run id.
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +20,10 @@ from feedsync.operators import fetch_planning as _fp
 from feedsync.operators import fetching as _fetching
 from feedsync.operators.catalog import entry_naming
 from feedsync.operators.error_log import RECORD_COLUMNS, iso_instant
-from feedsync.operators.ledgers import DEFAULT_AS_OF, current_publish_ledger, upload_rows_under
+from feedsync.operators.ledgers import DEFAULT_AS_OF, current_publish_ledger, publish_ledger_for_runs, upload_rows_under
 from feedsync.operators.objects import DATA_PREFIX, DEFAULT_BUCKET
-from feedsync.plans.ingest import INGEST_COLUMNS, INGEST_SCHEMA, ingest
+from feedsync.plans.ingest import INGEST_COLUMNS, ingest
+from feedsync.plans.ingest_runs import given_manifests, ingest_runs
 from feedsync.plans.objects import bucket_after_publish, delete_orphans
 from feedsync.plans.publish import PUBLISH_COLUMNS, publish
 from feedsync.plans.workspace import PARTS, Workspace, run_clock
@@ -60,13 +60,22 @@ def ingest_run(spark, folder, run_id=None) -> DataFrame:
 
 
 def ingest_run_by_id(spark, folder) -> DataFrame:
-    """One ingest of every run, each in a workspace of its own; one row per run and catalog entry."""
-    outcomes = []
-    for row in SyncTables(spark, folder).runs.select("run_id").orderBy("run_id").collect():
-        rows = ingest_run(spark, folder, row.run_id)
-        outcomes.append(rows.select(F.lit(row.run_id).cast("long").alias("run_id"), *INGEST_COLUMNS))
-    none = spark.createDataFrame([], f"run_id long, {INGEST_SCHEMA}")
-    return reduce(DataFrame.unionByName, outcomes, none)
+    """One ingest of every run, each on its own copy of the given state; one row per run and catalog entry."""
+    t = SyncTables(spark, folder)
+    published = publish_ledger_for_runs(t.upload_log, t.runs).select("data_root", "rel_path")
+    outcomes = ingest_runs(t, t.runs, published, TableOrigin(t.origin), new_work_dir(spark, "ingest-runs"))
+    return outcomes.select("run_id", *INGEST_COLUMNS)
+
+
+def ingest_given_manifest(spark, folder) -> DataFrame:
+    """Like ``ingest_run_by_id``, with the latest push manifest of each run's data root in place of the upload ledger.
+
+    Published files that the manifest doesn't name are fetched again.  A run with an invalid manifest gives no rows.
+    """
+    t = SyncTables(spark, folder)
+    runs, published = given_manifests(t.runs, t.state_docs)
+    outcomes = ingest_runs(t, runs, published, TableOrigin(t.origin), new_work_dir(spark, "ingest-manifest"))
+    return outcomes.select("run_id", *INGEST_COLUMNS)
 
 
 def land_files(spark, folder, run_id=None) -> DataFrame:
@@ -272,7 +281,7 @@ def run_history_replay(spark, folder, root: str = "/srv/landing") -> DataFrame:
 
 
 __all__ = [
-    "fetch_files", "known_missing_forget", "stale_ledger", "error_log_scan", "ingest_run", "ingest_run_by_id", "land_files", "fetch_ledger_upsert", "error_log", "fetch_ledger_reset", "known_missing_add",
+    "fetch_files", "known_missing_forget", "stale_ledger", "error_log_scan", "ingest_run", "ingest_run_by_id", "ingest_given_manifest", "land_files", "fetch_ledger_upsert", "error_log", "fetch_ledger_reset", "known_missing_add",
     "ledger_compact", "publish_run", "publish_ledger_upsert", "delete_published", "publish_files", "object_delete", "object_put", "sync_run",
     "run_history_replay",
 ]

@@ -10,6 +10,7 @@ Layout under ``root`` (a URI on storage shared by all executors)::
     state/known_missing/<n>-<id>/ snapshots of the known-missing file (one URL per line)
     state/errors/w=<id>/          error records as JSON Lines
     state/taken/w=<id>/           paths of attached files that have been written to the landing tree
+    state/digests/w=<id>/         digests of landing files, by path, length and modification time
     runs/<id>/                    journal and outcome tables of each run
 
 Every log is append-only, and each writer (a run, an import) owns one ``w=<id>`` folder
@@ -28,15 +29,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsync.functions.content import sha256_hex
-from feedsync.functions.keyed import facts_for_keys
+from feedsync.functions.keyed import facts_for_keys, rows_near_keys
 from feedsync.operators.ledgers import current_fetch_ledger
 from feedsync.session import new_work_dir, prepare_session
-from feedsync.sources.filetree import digest_files, exists, join, list_tree, resolve, spread, write_atomic, write_files
+from feedsync.sources.filetree import (
+    digest_files,
+    exists,
+    join,
+    list_tree,
+    place_files,
+    resolve,
+    spread,
+    stage_bodies,
+    write_atomic,
+    write_files,
+)
 from feedsync.sources.objectstore import ObjectStore
 
 FETCH_LOG_SCHEMA = "url string, checksum string, saved_at timestamp"
 RESET_SCHEMA = "reset_at timestamp"
 UPLOAD_LOG_SCHEMA = "local_path string, s3_key string, checksum string, recorded_at timestamp"
+VERSION_SCHEMA = "rel_path string, length long, modified_at timestamp, checksum string, settled boolean"
 ERROR_SCHEMA = "timestamp string, type string, url string, detail string"
 
 
@@ -315,6 +328,10 @@ class Workspace:
     def taken_path(self) -> str:
         return f"{self.root}/state/taken"
 
+    @property
+    def digests_path(self) -> str:
+        return f"{self.root}/state/digests"
+
     def attach_landing(self, files: DataFrame) -> "Workspace":
         """Count the files of a table (rel_path, body, modified_at) as part of the landing tree.
 
@@ -333,8 +350,8 @@ class Workspace:
         if self.attached is None:
             return
         wanted = self._not_taken(paths.select("rel_path").distinct(), exclude_writer=writer)
-        files = self.attached.join(wanted, "rel_path", "left_semi")
-        write_files(files, self.landing_root).select("rel_path").write.mode("overwrite").parquet(f"{self.taken_path}/w={writer}")
+        staged = stage_bodies(rows_near_keys(self.attached, wanted, "rel_path"), "rel_path", f"{self.root}/state/offered/{writer}")
+        place_files(staged.join(wanted, "rel_path"), self.landing_root).write.mode("overwrite").parquet(f"{self.taken_path}/w={writer}")
 
     def landing_listing(self) -> DataFrame:
         """rel_path, length and modified_at of every file in the landing tree."""
@@ -352,10 +369,30 @@ class Workspace:
         facts = [F.length("body").cast("long").alias("length"), sha256_hex(F.col("body")).alias("checksum")]
         return tree.unionByName(self._not_taken(facts_for_keys(self.attached, paths, "rel_path", facts)))
 
+    def listed_digests(self, listing: DataFrame, writer: str) -> DataFrame:
+        """rel_path, length and checksum of the files in ``listing`` (rel_path, length, modified_at).
+
+        Digests are stored with the length and modification time that the file had, and only files that are new or have
+        changed since are read.  A file modified within two seconds of being hashed may change again without
+        a trace, so its digest isn't stored.
+        """
+        version = ["rel_path", "length", "modified_at"]
+        stored = self._read_log(self.digests_path, VERSION_SCHEMA, exclude_writer=writer).filter("settled").groupBy(*version).agg(F.max("checksum").alias("checksum"))
+        known = listing.select(*version).join(stored, version, "left")
+        changed = known.filter(F.col("checksum").isNull()).drop("checksum")
+        fresh = changed.join(self.landing_digests(changed).select("rel_path", "checksum"), "rel_path")
+        settled = F.col("modified_at") < F.current_timestamp() - F.expr("interval 2 seconds")
+        path = f"{self.digests_path}/w={writer}"
+        fresh.withColumn("settled", settled).write.mode("overwrite").parquet(path)
+        hashed = self.spark.read.parquet(path)
+        return known.filter(F.col("checksum").isNotNull()).unionByName(hashed.drop("settled")).drop("modified_at")
+
 
 def run_clock(previous: datetime | None = None) -> datetime:
     """A UTC timestamp for a run's writes, strictly after ``previous`` when given."""
     now = datetime.now(timezone.utc)
+    if previous is not None and previous.tzinfo is None:
+        previous = previous.replace(tzinfo=timezone.utc)
     if previous is not None and now <= previous:
         now = previous + timedelta(microseconds=1)
     return now

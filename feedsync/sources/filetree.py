@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from datetime import datetime
 from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
@@ -73,6 +74,12 @@ def write_atomic(fs: pafs.FileSystem, path: str, data: bytes, tmp_suffix: str) -
     fs.move(tmp, path)
 
 
+def set_modified(fs: pafs.FileSystem, path: str, modified_at: datetime | None) -> None:
+    """Keep a file's modification time where the file system lets it be set."""
+    if modified_at is not None and isinstance(fs, pafs.LocalFileSystem):
+        os.utime(path, (modified_at.timestamp(),) * 2)
+
+
 def copy_stream(src_fs, src, dst_fs, dst, metadata=None) -> int:
     ensure_parent(dst_fs, dst)
     n = 0
@@ -185,24 +192,64 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = resolve(root)
         for batch in batches:
-            d = batch.to_pydict()
+            times = batch.column("modified_at").to_pylist() if has_mtime else [None] * len(batch)
             lengths = []
-            for i, rel in enumerate(d["rel_path"]):
-                p = join(base, rel)
-                body = d["body"][i] or b""
-                write_atomic(fs, p, body, ".feedsync-partial")
-                if has_mtime and d["modified_at"][i] is not None and isinstance(fs, pafs.LocalFileSystem):
-                    ts = d["modified_at"][i].timestamp()
-                    os.utime(p, (ts, ts))
-                lengths.append(len(body))
-            yield pa.RecordBatch.from_pydict(
-                {"rel_path": pa.array(d["rel_path"], pa.string()), "length": pa.array(lengths, pa.int64())}
-            )
+            for rel, body, modified_at in zip(batch.column("rel_path").to_pylist(), batch.column("body"), times, strict=True):
+                p, data = join(base, rel), body.as_buffer() or b""
+                write_atomic(fs, p, data, ".feedsync-partial")
+                set_modified(fs, p, modified_at)
+                lengths.append(len(data))
+            yield pa.RecordBatch.from_arrays([batch.column("rel_path"), pa.array(lengths, pa.int64())], ["rel_path", "length"])
 
     cols = ["rel_path", "body"] + (["modified_at"] if has_mtime else [])
     return files.select(*cols).mapInArrow(write, "rel_path string, length long")
 
 
+def stage_bodies(rows: DataFrame, key: str, folder: str) -> DataFrame:
+    """``rows`` with each ``body`` written to a file under ``folder`` and replaced by its ``staged_path``.
+
+    The files are written where the rows are scanned, so later steps join and shuffle paths, not bytes.  A body
+    that can't be written has the reason in ``stage_error`` and no path; a null one has neither.
+    """
+    path = F.when(F.col("body").isNotNull(), F.concat(F.lit(folder.rstrip("/") + "/"), F.sha1(F.col(key).cast("binary"))))
+    given = rows.select(*(c for c in rows.columns if c != "body"), path.alias("staged_path"), F.lit(None).cast("string").alias("stage_error"), "body")
+
+    def stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = resolve(folder)
+        for batch in batches:
+            paths, errors = [], []
+            for path, body in zip(batch.column("staged_path").to_pylist(), batch.column("body"), strict=True):
+                error = None
+                if path is not None:
+                    try:
+                        write_atomic(fs, join(base, path.rsplit("/", 1)[1]), body.as_buffer(), ".part")
+                    except OSError as e:
+                        path, error = None, type(e).__name__
+                paths.append(path)
+                errors.append(error)
+            columns = [*batch.columns[:-3], pa.array(paths, pa.string()), pa.array(errors, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
+
+    return given.mapInArrow(stage, given.drop("body").schema)
+
+
+def place_files(rows: DataFrame, root: str) -> DataFrame:
+    """Copy staged files (``staged_path``) to ``rel_path`` under ``root`` and give them their ``modified_at``; returns rel_path."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = resolve(root)
+        for batch in batches:
+            for rel, staged, modified_at in zip(*(batch.column(n).to_pylist() for n in range(3)), strict=True):
+                source_fs, source = resolve(staged)
+                target = join(base, rel)
+                copy_stream(source_fs, source, fs, target + ".feedsync-partial")
+                fs.move(target + ".feedsync-partial", target)
+                set_modified(fs, target, modified_at)
+            yield batch.select(["rel_path"])
+
+    return rows.select("rel_path", "staged_path", "modified_at").mapInArrow(place, "rel_path string")
+
+
 def delete_files(paths: DataFrame, root: str) -> DataFrame:
     """Delete the files at ``paths.rel_path``; an absent file counts as deleted."""
 
