@@ -12,6 +12,7 @@ from feedsync.operators import approx as _approx
 from feedsync.operators import availability as _availability
 from feedsync.operators import catalog as _catalog
 from feedsync.operators import coverage as _coverage
+from feedsync.operators import episodes as _episodes
 from feedsync.operators import error_log as _errors
 from feedsync.operators import fetch_planning as _fp
 from feedsync.operators import fetching as _fetching
@@ -322,3 +323,9 @@ def transfer_volume(spark, folder) -> DataFrame:
 def origin_revisions(spark, folder) -> DataFrame:
     t = _t(spark, folder)
     return _coverage.origin_revisions(t.landing, t.origin)
+
+
+def failure_episodes(spark, folder) -> DataFrame:
+    """How long each URL kept failing before a fetch succeeded; open failures have no ``recovered_at``."""
+    t = _t(spark, folder)
+    return _episodes.failure_episodes(_records(t), t.fetch_log)

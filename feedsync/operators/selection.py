@@ -1,8 +1,8 @@
 """Choosing landing files to publish: include and exclude globs, keys and the publish plan.
 
-Patterns come from run configs and stay a table.  Each distinct pattern is translated once to
-an anchored regex; files meet the patterns whose literal ending (such as '.parquet') they share, and
-only these are tried.
+Patterns come from run configs and stay a table.  Each distinct pattern is taken apart once, and files meet only the
+patterns whose literal start or end they share ('yellow_tripdata_' rather than '.parquet', where a pattern has both).
+A pattern with a single star is two comparisons; the others are anchored regexes.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from feedsync.functions.naming import basename_col
 from feedsync.operators.ledgers import publish_ledger_for_runs
 from feedsync.operators.runs import normalize_runs
 
-#: Lengths of the literal pattern endings that files are looked up by.
-SUFFIXES = (16, 8)
+#: Lengths of the literal starts and ends of patterns that files are looked up by.
+LENGTHS = (32, 28, 24, 20, 16, 12, 8, 4)
 
 
 def _run_patterns(runs: DataFrame, column: str) -> DataFrame:
@@ -31,37 +31,55 @@ def _run_patterns(runs: DataFrame, column: str) -> DataFrame:
     return n.select("run_id", F.explode(F.col(column)).alias("pattern")).filter(F.col("pattern").isNotNull()).distinct()
 
 
-def _literal_end(pattern: str) -> str:
-    """The last characters that every match of a pattern ends in, at one of the lengths SUFFIXES."""
-    tail = re.split(r"[*?\[\]/]", pattern.rstrip("/"))[-1]
-    return next((tail[-n:] for n in SUFFIXES if len(tail) >= n), "")
+def _pattern_parts(pattern: str, by_segment: bool) -> tuple[str, str, str, bool]:
+    """Lookup key, literal start and literal end of a pattern's last part, and whether one star between them is all there is.
+
+    The key is what every match has: the most of the literal start of its name (or, where a star crosses '/', of
+    its name or path), or else of its literal end, that is one of the lengths LENGTHS.
+    """
+    last = re.split("/+", pattern.rstrip("/"))[-1] if by_segment else pattern
+    start, end = re.split(r"[*?\[\]]", last)[0], re.split(r"[*?\[\]/]", last)[-1]
+    whole = start == last
+    head = next((start[:n] for n in LENGTHS if len(start) >= n), "")
+    tail = next((end[-n:] for n in LENGTHS if len(end) >= n), "")
+    key = f"{head}*" if len(head) >= len(tail) and head else f"*{tail}"
+    simple = not whole and last == f"{start}*{end}" and (last == pattern or not by_segment)
+    return key, start, end, simple
 
 
-def _matches(files: DataFrame, run_patterns: DataFrame, to_regex, subjects) -> DataFrame:
-    """(run_id, rel_path) for every run with a pattern matching one of ``subjects``."""
+def _matches(files: DataFrame, run_patterns: DataFrame, to_regex, by_segment: bool) -> DataFrame:
+    """(run_id, rel_path) for every run with a pattern that matches the file."""
 
-    @F.pandas_udf("ending string, regex string")
+    @F.pandas_udf("key string, start string, end string, regex string")
     def translate(patterns: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame({"ending": patterns.map(_literal_end), "regex": patterns.map(to_regex)})
+        parts = [(*_pattern_parts(p, by_segment), to_regex(p)) for p in patterns]
+        return pd.DataFrame([(key, start, end, None if simple else regex) for key, start, end, simple, regex in parts],
+                            columns=["key", "start", "end", "regex"], dtype="string")
 
     patterns = run_patterns.select("pattern").distinct().withColumn("t", translate("pattern")).select("pattern", "t.*")
-    endings = F.array_distinct(F.array(*(F.right("rel_path", F.lit(n)) for n in SUFFIXES), F.lit("")))
-    matching = reduce(or_, (F.rlike(subject, F.col("regex")) for subject in subjects))
-    matched = files.withColumn("ending", F.explode(endings)).join(patterns, "ending").filter(matching)
+    name, path = basename_col(F.col("rel_path")), F.col("rel_path")
+    begins = [F.concat(F.left(subject, F.lit(n)), F.lit("*")) for subject in (name, path) for n in LENGTHS]
+    ends = [F.concat(F.lit("*"), F.right("rel_path", F.lit(n))) for n in LENGTHS]
+    keyed = files.withColumn("key", F.explode(F.array_distinct(F.array(*begins, *ends, F.lit("*")))))
+
+    def around_star(subject):
+        return subject.startswith(F.col("start")) & subject.endswith(F.col("end")) & (F.length(subject) >= F.length("start") + F.length("end"))
+
+    subjects = [name] if by_segment else [name, path]
+    simple = reduce(or_, map(around_star, subjects))
+    by_regex = reduce(or_, (F.rlike(subject, F.col("regex")) for subject in ([path] if by_segment else subjects)))
+    matched = keyed.join(patterns, "key").filter(F.when(F.col("regex").isNull(), simple).otherwise(by_regex))
     return matched.join(run_patterns, "pattern").select("run_id", "rel_path").distinct()
 
 
 def glob_include(runs: DataFrame, landing: DataFrame) -> DataFrame:
     """Files each run's include patterns match at any depth (null means '*.parquet')."""
-    return _matches(
-        landing.select("rel_path"), _run_patterns(runs, "include"), trailing_segments_regex, [F.col("rel_path")]
-    )
+    return _matches(landing.select("rel_path"), _run_patterns(runs, "include"), trailing_segments_regex, by_segment=True)
 
 
 def glob_exclude(runs: DataFrame, landing: DataFrame) -> DataFrame:
     """Files a run's exclude patterns (plus '.upload_state.json') remove, by basename or path."""
-    subjects = [basename_col(F.col("rel_path")), F.col("rel_path")]
-    return _matches(landing.select("rel_path"), _run_patterns(runs, "exclude"), whole_string_regex, subjects)
+    return _matches(landing.select("rel_path"), _run_patterns(runs, "exclude"), whole_string_regex, by_segment=False)
 
 
 def file_lengths(landing: DataFrame) -> DataFrame:

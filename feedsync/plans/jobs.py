@@ -22,10 +22,10 @@ from feedsync.operators.catalog import entry_naming
 from feedsync.operators.error_log import RECORD_COLUMNS, iso_instant
 from feedsync.operators.ledgers import DEFAULT_AS_OF, current_publish_ledger, publish_ledger_for_runs, upload_rows_under
 from feedsync.operators.objects import DATA_PREFIX, DEFAULT_BUCKET
-from feedsync.plans.ingest import INGEST_COLUMNS, ingest
+from feedsync.plans.ingest import INGEST_COLUMNS, ingest, landing_failures
 from feedsync.plans.ingest_runs import given_manifests, ingest_runs
 from feedsync.plans.objects import bucket_after_publish, delete_orphans
-from feedsync.plans.publish import PUBLISH_COLUMNS, publish
+from feedsync.plans.publish import PUBLISH_COLUMNS, publish, publish_failures
 from feedsync.plans.workspace import PARTS, Workspace, run_clock
 from feedsync.session import new_work_dir
 from feedsync.sources.origin import TableOrigin
@@ -244,6 +244,11 @@ def sync(ws: Workspace, run: DataFrame, origin, run_key: str, ledger_root: str |
     return ing, pub
 
 
+def file_failures(ws: Workspace, run_key: str) -> DataFrame:
+    """Every file that the sync ``run_key`` couldn't land, hash or copy: rel_path, step, reason."""
+    return landing_failures(ws, f"{run_key}-ingest").unionByName(publish_failures(ws, f"{run_key}-publish"))
+
+
 def sync_run(spark, folder, run_id=None) -> DataFrame:
     t, ws = loaded_workspace(spark, folder)
     run = pick_run(t, run_id)

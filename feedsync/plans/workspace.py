@@ -363,29 +363,35 @@ class Workspace:
 
     def landing_digests(self, paths: DataFrame) -> DataFrame:
         """rel_path, length and checksum of the files at ``paths.rel_path``; missing or unreadable ones have no row."""
-        tree = digest_files(spread(paths.select("rel_path")), self.landing_root)
+        return self._digests(paths).filter(F.col("error").isNull()).drop("error")
+
+    def _digests(self, paths: DataFrame) -> DataFrame:
+        """Like ``landing_digests``, with a row and an ``error`` for each file that can't be read."""
         if self.attached is None:
-            return tree
+            return digest_files(spread(paths.select("rel_path")), self.landing_root)
         facts = [F.length("body").cast("long").alias("length"), sha256_hex(F.col("body")).alias("checksum")]
-        return tree.unionByName(self._not_taken(facts_for_keys(self.attached, paths, "rel_path", facts)))
+        attached = self._not_taken(facts_for_keys(self.attached, paths, "rel_path", facts))
+        # Digests of attached files come from their table; only the others are read from the tree.
+        in_tree = paths.select("rel_path").join(self._not_taken(self.attached.select("rel_path")), "rel_path", "left_anti")
+        return digest_files(spread(in_tree), self.landing_root).unionByName(attached, allowMissingColumns=True)
 
     def listed_digests(self, listing: DataFrame, writer: str) -> DataFrame:
-        """rel_path, length and checksum of the files in ``listing`` (rel_path, length, modified_at).
+        """rel_path, length and checksum, or error, of the files in ``listing`` (rel_path, length, modified_at).
 
         Digests are stored with the length and modification time that the file had, and only files that are new or have
         changed since are read.  A file modified within two seconds of being hashed may change again without
         a trace, so its digest isn't stored.
         """
         version = ["rel_path", "length", "modified_at"]
-        stored = self._read_log(self.digests_path, VERSION_SCHEMA, exclude_writer=writer).filter("settled").groupBy(*version).agg(F.max("checksum").alias("checksum"))
+        stored = self._read_log(self.digests_path, VERSION_SCHEMA, exclude_writer=writer).filter("settled and checksum is not null").groupBy(*version).agg(F.max("checksum").alias("checksum"))
         known = listing.select(*version).join(stored, version, "left")
         changed = known.filter(F.col("checksum").isNull()).drop("checksum")
-        fresh = changed.join(self.landing_digests(changed).select("rel_path", "checksum"), "rel_path")
+        fresh = changed.join(self._digests(changed).select("rel_path", "checksum", "error"), "rel_path")
         settled = F.col("modified_at") < F.current_timestamp() - F.expr("interval 2 seconds")
         path = f"{self.digests_path}/w={writer}"
         fresh.withColumn("settled", settled).write.mode("overwrite").parquet(path)
         hashed = self.spark.read.parquet(path)
-        return known.filter(F.col("checksum").isNotNull()).unionByName(hashed.drop("settled")).drop("modified_at")
+        return known.filter(F.col("checksum").isNotNull()).unionByName(hashed.drop("settled"), allowMissingColumns=True).drop("modified_at")
 
 
 def run_clock(previous: datetime | None = None) -> datetime:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 CHUNK = 8 * 1024 * 1024
 
 LISTING_SCHEMA = "rel_path string, length long, modified_at timestamp"
-DIGEST_SCHEMA = "rel_path string, length long, checksum string"
+DIGEST_SCHEMA = "rel_path string, length long, checksum string, error string"
 
 
 def resolve(uri: str) -> tuple[pafs.FileSystem, str]:
@@ -131,27 +131,20 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
 
 
 def digest_files(paths: DataFrame, root: str) -> DataFrame:
-    """rel_path, length, checksum of the files at ``paths.rel_path`` (missing or unreadable files have no row)."""
+    """rel_path, length, checksum of the files at ``paths.rel_path``, or the error of each one that can't be read."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = resolve(root)
         for batch in batches:
-            out = {"rel_path": [], "length": [], "checksum": []}
+            found = []
             for rel in batch.column("rel_path").to_pylist():
-                p = join(base, rel)
-                if not exists(fs, p):
-                    continue
                 try:
-                    n, h = file_digest(fs, p)
-                except OSError:
-                    continue
-                out["rel_path"].append(rel)
-                out["length"].append(n)
-                out["checksum"].append(h)
-            yield pa.RecordBatch.from_pydict(
-                {"rel_path": pa.array(out["rel_path"], pa.string()), "length": pa.array(out["length"], pa.int64()),
-                 "checksum": pa.array(out["checksum"], pa.string())}
-            )
+                    found.append((*file_digest(fs, join(base, rel)), None))
+                except OSError as e:
+                    found.append((None, None, f"{type(e).__name__}: {e}"))
+            columns = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), (pa.int64(), pa.string(), pa.string()), strict=True)]
+            if found:
+                yield pa.RecordBatch.from_arrays([batch.column("rel_path"), *columns], ["rel_path", "length", "checksum", "error"])
 
     return paths.select("rel_path").mapInArrow(digest, DIGEST_SCHEMA)
 

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from feedsync.functions.keyed import facts_for_keys
-from feedsync.plans.jobs import sync
+from feedsync.plans.jobs import file_failures, sync
 from feedsync.plans.workspace import Workspace
 from feedsync.sources.origin import TableOrigin
 from feedsync.sources.tables import SyncTables
@@ -20,6 +20,8 @@ def test_a_file_that_cannot_be_landed_fails_alone(spark, tmp_path):
     )
     t, ws = SyncTables(spark, folder), Workspace.create(spark, str(tmp_path / "ws"))
     os.makedirs(f"{ws.landing_root}/{rel('yellow', 2024, 2)}/in_the_way")
+    os.makedirs(f"{ws.root}/objects/trip-archive/data/{rel('yellow', 2024, 3)}/in_the_way")
+    os.symlink("/proc/self/mem", f"{ws.landing_root}/unreadable.parquet")
     ingested, published = sync(ws, t.runs, TableOrigin(t.origin), "s")
     got = {r.rel_path: r for r in ingested.outcomes.collect()}
     bad = got[rel("yellow", 2024, 2)]
@@ -29,7 +31,11 @@ def test_a_file_that_cannot_be_landed_fails_alone(spark, tmp_path):
     assert {r.url for r in ws.fetch_ledger().collect()} == {url("yellow", 2024, m) for m in (1, 3)}
     logged = spark.read.json(f"{ws.errors_path}/w={ingested.run_key}").collect()
     assert [(e.type, e.url, e.detail) for e in logged] == [("unknown", bad.url, bad.detail)]
-    assert {r.rel_path: r.status for r in published.outcomes.collect()} == {rel("yellow", 2024, m): "uploaded" for m in (1, 3)}
+    assert {r.rel_path: r.status for r in published.outcomes.collect()} == {
+        rel("yellow", 2024, 1): "uploaded", rel("yellow", 2024, 3): "failed", "unreadable.parquet": "failed",
+    }
+    report = {r.rel_path: (r.step, bool(r.reason)) for r in file_failures(ws, "s").collect()}
+    assert report == {rel("yellow", 2024, 2): ("land", True), rel("yellow", 2024, 3): ("copy", True), "unreadable.parquet": ("hash", True)}
     assert not os.path.exists(f"{ws.landing_root}/{rel('yellow', 2024, 2)}.download.tmp")
 
 

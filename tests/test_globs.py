@@ -79,3 +79,27 @@ def test_thousands_of_patterns_select_files(spark):
     files = [("a/x_5.parquet", 1), ("a/x_7.parquet", 1), ("a/x_6001.parquet", 1), ("b.csv", 1), ("short", 1)]
     got = publish_selection(spark.createDataFrame([run], columns), spark.createDataFrame(files, "rel_path string, length long"))
     assert sorted(r.rel_path for r in got.collect()) == ["a/x_5.parquet", "b.csv"]
+
+
+def test_selection_by_lookup_finds_every_match(spark):
+    from feedsync.operators.selection import glob_exclude, glob_include
+
+    include = [*INCLUDE, "green_tripdata_2024-01.parquet", "green_tripdata*", "green*01.parquet", "deep.parq*", "**", "y.p*et"]
+    exclude = [*EXCLUDE, "archive/yellow/y.parquet", "archive/yellow/*.parquet", "green/green_tripdata_2024-0*", "résumé*", "y.parquet*"]
+    runs = [(n, [i], [e]) for n, (i, e) in enumerate(zip((include * 2)[:40], (exclude * 2)[:40], strict=True))]
+    columns = "run_id long, include array<string>, exclude array<string>"
+    other = {"started_at": "timestamp", "data_root": "string", "types": "array<string>", "from_year": "int", "to_year": "int", "max_entries": "int",
+             "mode": "string", "overwrite": "boolean", "delete_after_upload": "boolean", "bucket": "string", "prefix": "string"}
+    table = spark.createDataFrame(runs, columns).withColumns({name: F.lit(None).cast(kind) for name, kind in other.items()})
+    files = spark.createDataFrame([(p,) for p in PATHS], "rel_path string")
+    found = {(r.run_id, r.rel_path) for r in glob_include(table, files).collect()}
+    assert found == {(n, s) for n, (i,), _ in runs for s in PATHS if PurePosixPath(s).full_match("**/" + i)}
+    found = {(r.run_id, r.rel_path) for r in glob_exclude(table, files).collect()}
+    match = lambda s, e: fnmatch.fnmatchcase(s, e) or fnmatch.fnmatchcase(s.rsplit("/", 1)[-1], e) or s.rsplit("/", 1)[-1] == ".upload_state.json"
+    assert found == {(n, s) for n, _, (e,) in runs for s in PATHS if match(s, e)}
+
+
+def test_patterns_with_one_ending_have_keys_of_their_own():
+    from feedsync.operators.selection import _pattern_parts
+
+    assert len({_pattern_parts(f"feed_{i:04}_*.parquet", True)[0] for i in range(6000)}) > 500
