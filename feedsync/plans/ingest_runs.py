@@ -94,7 +94,7 @@ def _land(landing: DataFrame, planned: DataFrame, answers: DataFrame, tree: str,
     before = changed.select("run_id", "rel_path").join(old, "rel_path").select(in_tree.alias("rel_path"), "staged_path", "modified_at")
     place_files(spread(before), tree).write.mode("overwrite").parquet(f"{root}/laid")
     fetched = planned.filter(F.col("outcome").isin("new", "changed")).join(answers.select("url", "staged_path"), "url")
-    done = land_files(fetched.select(in_tree.alias("rel_path"), "outcome", "checksum", "staged_path"), tree)
+    done = land_files(fetched.select(in_tree.alias("rel_path"), "outcome", "checksum", "length", "staged_path"), tree)
     run_id = F.substring_index("rel_path", "/", 1)
     return done.select(run_id.cast("long").alias("run_id"), F.expr("substring(rel_path, length(substring_index(rel_path, '/', 1)) + 2)").alias("rel_path"), "action", "error")
 

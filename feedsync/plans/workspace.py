@@ -367,12 +367,13 @@ class Workspace:
 
     def _digests(self, paths: DataFrame) -> DataFrame:
         """Like ``landing_digests``, with a row and an ``error`` for each file that can't be read."""
+        paths = paths.select("rel_path", *(c for c in paths.columns if c == "length"))
         if self.attached is None:
-            return digest_files(spread(paths.select("rel_path")), self.landing_root)
+            return digest_files(spread(paths), self.landing_root)
         facts = [F.length("body").cast("long").alias("length"), sha256_hex(F.col("body")).alias("checksum")]
         attached = self._not_taken(facts_for_keys(self.attached, paths, "rel_path", facts))
         # Digests of attached files come from their table; only the others are read from the tree.
-        in_tree = paths.select("rel_path").join(self._not_taken(self.attached.select("rel_path")), "rel_path", "left_anti")
+        in_tree = paths.join(self._not_taken(self.attached.select("rel_path")), "rel_path", "left_anti")
         return digest_files(spread(in_tree), self.landing_root).unionByName(attached, allowMissingColumns=True)
 
     def listed_digests(self, listing: DataFrame, writer: str) -> DataFrame:

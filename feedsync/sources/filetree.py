@@ -20,7 +20,11 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedsync.session import new_work_dir
+
 CHUNK = 8 * 1024 * 1024
+#: Directory entries that a task lists before it hands back the directories that are left.
+ENTRIES_A_ROUND = 20_000
 
 LISTING_SCHEMA = "rel_path string, length long, modified_at timestamp"
 DIGEST_SCHEMA = "rel_path string, length long, checksum string, error string"
@@ -93,41 +97,38 @@ def copy_stream(src_fs, src, dst_fs, dst, metadata=None) -> int:
     return n
 
 
-def list_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every regular file under ``root``: rel_path, length, modified_at.
+def list_tree(spark: SparkSession, root: str, start: tuple[str, ...] = ("",)) -> DataFrame:
+    """Every regular file under the directories ``start`` of ``root``: rel_path, length, modified_at.
 
-    The driver lists only the first level; each top-level directory is then listed
-    recursively in its own task.  A missing root gives an empty listing.
+    Directories are listed in rounds.  A task lists its directories until it has seen ENTRIES_A_ROUND entries and hands
+    back those it hasn't reached, which the next round deals out to all tasks again.  So a small tree takes one round, and one
+    deep or wide branch doesn't stay with the task that found it.  A missing directory gives no files.
     """
-    fs, base = resolve(root)
-    info = fs.get_file_info(base)
-    if info.type != pafs.FileType.Directory:
-        return spark.createDataFrame([], LISTING_SCHEMA)
-    top = fs.get_file_info(pafs.FileSelector(base, recursive=False))
-    files = [(i.path[len(base) + 1 :], i.size, i.mtime) for i in top if i.type == pafs.FileType.File]
-    dirs = [i.path[len(base) + 1 :] for i in top if i.type == pafs.FileType.Directory]
-    root_files = spark.createDataFrame(files, LISTING_SCHEMA)
-    if not dirs:
-        return root_files
-
-    def list_dirs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lfs, lbase = resolve(root)
-        for batch in batches:
-            for d in batch.column("dir").to_pylist():
-                found = lfs.get_file_info(pafs.FileSelector(join(lbase, d), recursive=True))
-                rows = [i for i in found if i.type == pafs.FileType.File]
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "rel_path": pa.array([i.path[len(lbase) + 1 :] for i in rows], pa.string()),
-                        "length": pa.array([i.size for i in rows], pa.int64()),
-                        "modified_at": pa.array([i.mtime for i in rows], pa.timestamp("us", tz="UTC")),
-                    }
-                )
-
-    # One row per top-level directory, spread over tasks without a shuffle.
-    n = min(len(dirs), spark.sparkContext.defaultParallelism)
-    dir_df = spark.range(0, len(dirs), 1, n).select(F.element_at(F.array(*[F.lit(d) for d in dirs]), F.col("id").cast("int") + 1).alias("dir"))
-    return root_files.unionByName(dir_df.mapInArrow(list_dirs, LISTING_SCHEMA))
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = resolve(root)
+        waiting, seen = [d for batch in batches for d in batch.column("dir").to_pylist()], 0
+        while waiting and seen < ENTRIES_A_ROUND:
+            found = fs.get_file_info(pafs.FileSelector(join(base, waiting.pop()), allow_not_found=True))
+            waiting += [i.path[len(base) + 1 :] for i in found if i.type == pafs.FileType.Directory]
+            seen += len(found) + 1
+            yield _listed([(i.path[len(base) + 1 :], i.size, i.mtime, False) for i in found if i.type == pafs.FileType.File])
+        yield _listed([(d, None, None, True) for d in waiting])
+
+    stored, rounds, frontier = new_work_dir(spark, "listing"), [], spark.createDataFrame([(d,) for d in start], "dir string")
+    tasks = len(start)
+    while tasks:
+        path = f"{stored}/{len(rounds)}"
+        frontier.repartition(min(tasks, 4 * spark.sparkContext.defaultParallelism)).mapInArrow(walk, f"{LISTING_SCHEMA}, waiting boolean").write.parquet(path)
+        rounds.append(path)
+        frontier = spark.read.parquet(path).filter("waiting").select(F.col("rel_path").alias("dir"))
+        tasks = frontier.count()
+    return spark.read.parquet(*rounds).filter("not waiting").drop("waiting")
+
+
+def _listed(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = {"rel_path": pa.string(), "length": pa.int64(), "modified_at": pa.timestamp("us", tz="UTC"), "waiting": pa.bool_()}
+    return pa.RecordBatch.from_pylist([dict(zip(kinds, row, strict=True)) for row in rows], pa.schema(kinds.items()))
 
 
 def digest_files(paths: DataFrame, root: str) -> DataFrame:
@@ -262,10 +263,20 @@ def delete_files(paths: DataFrame, root: str) -> DataFrame:
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread transfer rows over 4 x the cluster's parallelism tasks, by hash of the path, so
-    that a directory of large files doesn't fall to neighbouring tasks.
+    """Spread transfer rows over 4 x the cluster's parallelism tasks.
+
+    Rows with a ``length`` are dealt out largest first, one to each task in turn, so that no task gets more bytes than its
+    share and one file from each part of the table.  Others go by hash of the path, so that a directory of large files doesn't
+    fall to neighbouring tasks.
 
     The task count also caps the number of transfers in flight against a remote store.
     """
-    key = F.col("rel_path") if "rel_path" in df.columns else F.col(df.columns[0])
-    return df.repartition(partitions or 4 * df.sparkSession.sparkContext.defaultParallelism, key)
+    key = "rel_path" if "rel_path" in df.columns else df.columns[0]
+    tasks = partitions or 4 * df.sparkSession.sparkContext.defaultParallelism
+    if "length" not in df.columns:
+        return df.repartition(tasks, key)
+    # The number has the row's part of the table in its upper bits, from the 34th on, and its place there in the others.
+    number = F.monotonically_increasing_id()
+    turn = (number.bitwiseAND((1 << 33) - 1) + F.shiftright(number, 33)) % tasks
+    ordered = df.sortWithinPartitions(F.desc("length"), key)
+    return ordered.withColumn("_task", turn.cast("int")).repartitionById(tasks, "_task").drop("_task")

@@ -15,10 +15,9 @@ from urllib.parse import quote, unquote
 import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedsync.sources.filetree import copy_stream, ensure_parent, join, resolve
-
-OBJECT_LISTING_SCHEMA = "bucket string, s3_key string, size long, last_modified timestamp"
+from feedsync.sources.filetree import copy_stream, ensure_parent, join, list_tree, resolve
 
 
 def encode_key(key: str) -> str:
@@ -43,30 +42,13 @@ class ObjectStore:
         return join(join(base, bucket), rel)
 
     def list_objects(self, spark: SparkSession, buckets: list[str]) -> DataFrame:
-        """bucket, s3_key, size, last_modified of every object, one task per bucket."""
-        store = self
-
-        def list_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            fs, base = resolve(store.root)
-            for batch in batches:
-                for b in batch.column("bucket").to_pylist():
-                    bdir = join(base, b)
-                    if fs.get_file_info(bdir).type != pafs.FileType.Directory:
-                        continue
-                    found = [i for i in fs.get_file_info(pafs.FileSelector(bdir, recursive=True)) if i.type == pafs.FileType.File]
-                    rels = [i.path[len(bdir) + 1 :] for i in found]
-                    keys = [decode_key(r) if store._encodes(fs) else r for r in rels]
-                    yield pa.RecordBatch.from_pydict(
-                        {
-                            "bucket": pa.array([b] * len(keys), pa.string()),
-                            "s3_key": pa.array(keys, pa.string()),
-                            "size": pa.array([i.size for i in found], pa.int64()),
-                            "last_modified": pa.array([i.mtime for i in found], pa.timestamp("us", tz="UTC")),
-                        }
-                    )
-
-        df = spark.createDataFrame([(b,) for b in buckets], "bucket string")
-        return df.repartition(max(1, len(buckets))).mapInArrow(list_buckets, OBJECT_LISTING_SCHEMA)
+        """bucket, s3_key, size, last_modified of every object; large buckets are listed by many tasks."""
+        files = list_tree(spark, self.root, tuple(buckets))
+        path = F.expr("substring(rel_path, instr(rel_path, '/') + 1)")
+        if self._encodes(resolve(self.root)[0]):
+            path = F.url_decode(F.regexp_replace(path, "(?<![^/])%(?![^/])", ""))
+        return files.select(F.substring_index("rel_path", "/", 1).alias("bucket"), path.alias("s3_key"), F.col("length").alias("size"),
+                            F.col("modified_at").alias("last_modified"))
 
     def put_files(self, rows: DataFrame, landing_root: str) -> DataFrame:
         """Copy landing files to objects, streaming, one result row per input row.
@@ -111,19 +93,17 @@ class ObjectStore:
         def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             fs, base = resolve(store.root)
             for batch in batches:
-                d = batch.to_pydict()
                 sizes = []
-                for b, key, body, ctype in zip(d["bucket"], d["s3_key"], d["body"], d["content_type"]):
-                    path = store.object_path(fs, base, b, key)
+                names = (batch.column(n).to_pylist() for n in ("bucket", "s3_key", "content_type"))
+                for b, key, ctype, body in zip(*names, batch.column("body"), strict=True):
+                    path, data = store.object_path(fs, base, b, key), body.as_buffer() or b""
                     ensure_parent(fs, path)
                     meta = {"Content-Type": ctype} if ctype and not store._encodes(fs) else None
                     with fs.open_output_stream(path, metadata=meta) as out:
-                        out.write(body or b"")
-                    sizes.append(len(body or b""))
-                yield pa.RecordBatch.from_pydict(
-                    {"bucket": pa.array(d["bucket"], pa.string()), "s3_key": pa.array(d["s3_key"], pa.string()),
-                     "size": pa.array(sizes, pa.int64()), "content_type": pa.array(d["content_type"], pa.string())}
-                )
+                        out.write(data)
+                    sizes.append(len(data))
+                columns = [batch.column("bucket"), batch.column("s3_key"), pa.array(sizes, pa.int64()), batch.column("content_type")]
+                yield pa.RecordBatch.from_arrays(columns, ["bucket", "s3_key", "size", "content_type"])
 
         return rows.select("bucket", "s3_key", "body", "content_type").mapInArrow(
             put, "bucket string, s3_key string, size long, content_type string"
