@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from feedsync.session import prepare_session
+
 #: Control strings of the template: what starts a turn of each role, and what ends any turn.
 STARTS = {"system": "<<SYS>> ", "user": "[INST] ", "assistant": "[/INST] "}
 OTHER_START, OTHER_END = "<<ROLE ", "</ROLE> "
@@ -165,4 +167,5 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations of any known layout and return what is read back from the result."""
+    prepare_session(conversations.sparkSession)
     return conversation_digests(format_turns(canonical_turns(conversations)))

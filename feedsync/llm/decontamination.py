@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsync.llm.text import documents, hash_windows, hash_words, settle, word_hash_cache
+from feedsync.session import prepare_session
 
 #: Bytes of item texts handed to the workers at once.
 BLOCK_BYTES = 8_000_000
@@ -85,6 +86,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Data
 
     An own column called ``found`` is replaced.
     """
+    prepare_session(docs.sparkSession)
     spark = docs.sparkSession
     docs = docs.drop("found").withColumn("found", F.lit(None).cast(f"struct<{FOUND.replace(' ', ':').replace(',:', ',')}>"))
     for n, block in enumerate(item_blocks(benchmark)):

@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 from feedsync.llm.graph import components
 from feedsync.llm.text import documents, hash_windows, hash_words, probably_in, settle, word_hash_cache
+from feedsync.session import prepare_session
 
 #: Shingles of the documents in one block of a search.
 BLOCK_SHINGLES = 1_000_000
@@ -209,6 +210,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Two documents link when ``100 * shared >= percent * union`` of their shingles of ``words`` words.
     """
+    prepare_session(docs.sparkSession)
     sets = settle(shingle_prefixes(docs, words, percent), "shingles")
     families = settle(candidate_families(sets), "families")
     linked = components(similar_links(docs, families, words, percent))
@@ -222,6 +224,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` with one document of each component: the one with the smallest doc_id."""
+    prepare_session(docs.sparkSession)
     gone = near_duplicates(docs, words, percent).filter("doc_id <> component_id").select(F.col("doc_id").alias("gone_id")).distinct()
     return docs.join(gone, docs.doc_id == gone.gone_id, "left_anti")
 

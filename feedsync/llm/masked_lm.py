@@ -1,24 +1,20 @@
 """Language-model scores: how well each word of a text fits between its neighbours.
 
-A small network looks at the words on both sides of a place and predicts the word there.  The sum of the log-probabilities
-of all words is the text's pseudo-likelihood.  The probability of a word has two factors: the network's for
-the word's class, and the word's share of its class in the corpus.  Frequent words are classes of their own; the
-others are classed by their endings.
+A small network looks at the words on both sides of a place and predicts the word there, in two steps: the word's class, then
+the word within its class.  The sum of the log-probabilities of all words is the text's pseudo-likelihood.  Frequent words are
+predicted one by one; each has a cell of its own.  The others share cells by ending and hash, and within a cell a word has
+its share of the corpus count.
 
-Word counts and training cover the whole corpus.  Counts of frequent words are at hand in every task; those of all others
-are joined to the texts that hold them.  Each task trains on its own texts, from the same start, and the
-resulting parameters are averaged by number of words.
+Words are known by a 64-bit hash, and two with one hash count as the same.  Word counts and training cover the whole corpus.
+Counts of frequent words are at hand in every task; those of all others are joined to the texts that hold them.  Each task trains
+on its own texts, from the same start, and the resulting parameters are averaged by number of words.
 
 Defined results: null, empty and blank texts have no words, a sum of 0 and no mean.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from collections.abc import Iterator
-from itertools import compress
-from operator import not_
 from typing import NamedTuple
 
 import numpy as np
@@ -28,163 +24,218 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsync.llm.text import WordCache, documents, settle
-
-CLASSES = 64
-#: So many of the most frequent words are classes of their own.
-OWN_CLASSES = 32
-#: So many of the most frequent words have their counts in every task; a join finds the others'.
-VOCABULARY = 50_000
+from feedsync.session import prepare_session
+
+#: Classes, and cells in each.
+CLASSES = CELLS = 32
+#: The first classes are for words with a cell of their own; in the others, words share cells.
+OWN_CLASSES = 16
+#: Words with at least this share of all words have their counts in every task (so there are 50,000 at most).
+FREQUENT = 1 / 50_000
 #: Neighbours looked at, by distance.
 WINDOW = (-2, -1, 1, 2)
+REACH = max(WINDOW)
 HIDDEN = 16
-#: Class of the places before and after a text.
-OUTSIDE = CLASSES
-BATCH = 512
+#: Cell of the places between texts.
+OUTSIDE = CLASSES * CELLS
+BATCH = 1024
+RATE = 1.0
 
 
 class Words(NamedTuple):
-    """Class of each word that is one, log-counts of frequent words, and log-counts and log-shares of the classes."""
+    """Hashes of frequent words (sorted) with their cells and log-counts, and the number of words in each cell."""
 
-    own: dict[bytes, int]
-    counts: dict[bytes, float]
+    hashes: np.ndarray
+    cells: np.ndarray
+    counts: np.ndarray
     sums: np.ndarray
-    classes: np.ndarray
 
-    def look_up(self, word: bytes) -> tuple[int, float, bool]:
-        """Class, log-share of the class (less the log-count of a word that isn't frequent) and whether the word is frequent."""
-        kind, count = word_class(word, self.own), self.counts.get(word)
-        return kind, (count or 0.0) - float(self.sums[kind]), count is not None
+    def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Cell, log-share of the cell (less the log-count of a word that isn't frequent) and whether the word is frequent."""
+        at = np.searchsorted(self.hashes, words)
+        at[at == len(self.hashes)] = 0
+        frequent = self.hashes[at] == words if len(self.hashes) else np.zeros(len(words), bool)
+        cells, counts = shared_cells(words), np.zeros(len(words))
+        cells[frequent], counts[frequent] = self.cells[at[frequent]], self.counts[at[frequent]]
+        return cells, counts - np.log(self.sums[cells]), frequent
+
+
+def word_hash(word: bytes) -> int:
+    """A signed 64-bit hash of the word, with a hash of its ending in the lowest byte."""
+    return (xxhash.xxh64_intdigest(word) >> 8 << 8 | xxhash.xxh32_intdigest(word[-2:]) & 255) - (1 << 63)
+
 
+def shared_cells(words: np.ndarray) -> np.ndarray:
+    """Cells of words that have none of their own: the class by ending, the place in it by hash."""
+    return (OWN_CLASSES + (words & 255) % (CLASSES - OWN_CLASSES)) * CELLS + (words >> 8) % CELLS
 
-def word_class(word: bytes, own: dict[bytes, int]) -> int:
-    if (kind := own.get(word)) is not None:
-        return kind
-    return OWN_CLASSES + xxhash.xxh32_intdigest(word[-2:]) % (CLASSES - OWN_CLASSES)
+
+def hashed_texts(column: pa.Array, cache: WordCache) -> Iterator[np.ndarray]:
+    for text in column:
+        words = (text.as_py() or b"").lower().split()
+        yield np.fromiter(map(cache.__getitem__, words), np.int64, len(words))
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """Every word of the corpus and its number: word, n."""
+    """Every word of the corpus and its number: word (its hash), n."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flushed(counts):
-            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+        cache, held, size = WordCache(word_hash), [], 0
+
+        def counted():
+            return pa.RecordBatch.from_arrays([*map(pa.array, np.unique(np.concatenate(held), return_counts=True))], ["word", "n"])
 
-        counts = Counter()
         for batch in batches:
-            for text in batch.column(0):
-                counts.update((text.as_py() or b"").lower().split())
-                if len(counts) > 200_000:
-                    yield flushed(counts)
-                    counts = Counter()
-        if counts:
-            yield flushed(counts)
+            for words in hashed_texts(batch.column(0), cache):
+                held.append(words)
+                size += len(words)
+                if size > 2_000_000:
+                    yield counted()
+                    held, size = [], 0
+        if held:
+            yield counted()
 
     texts = docs.select(F.col("text").cast("binary"))
-    return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def learn_words(counts: DataFrame) -> Words:
-    frequent = [(bytes(r.word), r.n) for r in counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()]
-    own = {word: n for n, (word, _) in enumerate(frequent[:OWN_CLASSES])}
+    """Frequent words and the sizes of all cells; the most frequent words get cells of their own."""
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    rows = counts.filter(F.col("n") >= max(1, total * FREQUENT)).toArrow()
+    words, n = rows["word"].to_numpy(), rows["n"].to_numpy()
+    by_count = np.lexsort((words, -n))[: OWN_CLASSES * CELLS]
+    cells = shared_cells(words)
+    cells[by_count] = np.arange(len(by_count)) % OWN_CLASSES * CELLS + np.arange(len(by_count)) // OWN_CLASSES
+    ending = F.pmod(F.col("word").bitwiseAND(255), F.lit(CLASSES - OWN_CLASSES))
+    cell = (ending + OWN_CLASSES) * CELLS + F.pmod(F.shiftright("word", 8), F.lit(CELLS))
+    shared = counts.groupBy(cell.alias("cell")).agg(F.sum("n").alias("n")).toArrow()
+    sums = np.zeros(CLASSES * CELLS)
+    sums[shared["cell"].to_numpy()] = shared["n"].to_numpy()
+    np.subtract.at(sums, shared_cells(words[by_count]), n[by_count])
+    sums[cells[by_count]] = n[by_count]
+    order = np.argsort(words)
+    return Words(words[order], cells[order], np.log(n[order]), np.maximum(sums, 1))
+
+
+class Network(NamedTuple):
+    """Input vectors by distance and cell; output vectors and biases of the classes, and of the cells in each class."""
+
+    inputs: np.ndarray
+    classes: np.ndarray
+    class_bias: np.ndarray
+    cells: np.ndarray
+    cell_bias: np.ndarray
 
-    def by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(CLASSES, np.int64)
-        for batch in batches:
-            kinds = np.fromiter((word_class(word, own) for word in batch.column(0).to_pylist()), np.int64, len(batch))
-            np.add.at(sums, kinds, batch.column(1).to_numpy())
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES, dtype=np.int32)), pa.array(sums)], ["kind", "n"])
+    @classmethod
+    def of(cls, flat: np.ndarray) -> Network:
+        """A network whose parameters are parts of one array."""
+        shapes = (len(WINDOW), OUTSIDE + 1, HIDDEN), (HIDDEN, CLASSES), (CLASSES,), (CLASSES, HIDDEN, CELLS), (CLASSES, CELLS)
+        ends = np.cumsum([np.prod(shape) for shape in shapes])
+        return cls(*(part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), shapes, strict=True)))
 
-    sums = np.zeros(CLASSES)
-    for kind, n in counts.select("word", "n").mapInArrow(by_class, "kind int, n long").groupBy("kind").agg(F.sum("n")).collect():
-        sums[kind] = n
-    sums = np.maximum(sums, 1)
-    return Words(own, {word: math.log(n) for word, n in frequent}, np.log(sums), np.log(sums / sums.sum()))
 
+def start_parameters(sums: np.ndarray) -> np.ndarray:
+    """Small random vectors; biases start as log-shares, the best guess without neighbours."""
+    rng, by_class = np.random.default_rng(0), sums.reshape(CLASSES, CELLS)
+    inputs, classes, cells = len(WINDOW) * (OUTSIDE + 1) * HIDDEN, HIDDEN * CLASSES, CLASSES * HIDDEN * CELLS
+    shares = np.log(by_class.sum(1) / sums.sum()), np.log(by_class / by_class.sum(1, keepdims=True)).ravel()
+    parts = rng.normal(0, 0.1, inputs), rng.normal(0, 0.1, classes), shares[0], rng.normal(0, 0.1, cells), shares[1]
+    return np.concatenate(parts).astype(np.float32)
 
-def start_parameters(classes: np.ndarray) -> np.ndarray:
-    """Input vectors for each distance and class, output vectors and biases, in one array.
 
-    Biases start as log-shares of the classes, the best guess without neighbours.
-    """
-    rng = np.random.default_rng(0)
-    inputs, outputs = len(WINDOW) * (CLASSES + 1) * HIDDEN, HIDDEN * CLASSES
-    return np.concatenate([rng.normal(0, 0.1, inputs), rng.normal(0, 0.1, outputs), classes]).astype(np.float32)
+def stretches(cells: np.ndarray) -> Iterator[np.ndarray]:
+    """``cells`` in parts of up to BATCH places, each with the neighbours that its ends need."""
+    padded = np.pad(cells, REACH, constant_values=OUTSIDE)
+    for at in range(0, len(cells), BATCH):
+        yield padded[at : at + BATCH + 2 * REACH]
 
 
-def split_parameters(flat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    a = len(WINDOW) * (CLASSES + 1) * HIDDEN
-    b = a + HIDDEN * CLASSES
-    return flat[:a].reshape(len(WINDOW), CLASSES + 1, HIDDEN), flat[a:b].reshape(HIDDEN, CLASSES), flat[b:]
+def softmax(scores: np.ndarray) -> np.ndarray:
+    np.exp(scores - scores.max(1, keepdims=True), out=scores)
+    scores /= scores.sum(1, keepdims=True)
+    return scores
 
 
-def stretches(classes: np.ndarray) -> Iterator[np.ndarray]:
-    """``classes`` in parts of up to BATCH places, each with the neighbours that its ends need."""
-    reach = max(WINDOW)
-    padded = np.pad(classes, reach, constant_values=OUTSIDE)
-    for at in range(0, len(classes), BATCH):
-        yield padded[at : at + BATCH + 2 * reach]
+def seen_from(part: np.ndarray, network: Network) -> np.ndarray:
+    """What the neighbours say about each place of a stretch."""
+    places = len(part) - 2 * REACH
+    return sum(table[part[REACH + d : REACH + d + places]] for table, d in zip(network.inputs, WINDOW, strict=True))
 
 
-def around(part: np.ndarray, distance: int) -> np.ndarray:
-    """What stands at a distance from each place of a stretch."""
-    reach = max(WINDOW)
-    return part[reach + distance : len(part) - reach + distance]
+def by_class(cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The places of each class of words in a stretch."""
+    order = np.argsort(cells // CELLS, kind="stable")
+    ends = np.cumsum(np.bincount(cells // CELLS, minlength=CLASSES + 1))
+    start = 0
+    for kind, end in enumerate(ends[:CLASSES].tolist()):
+        if end > start:
+            yield kind, order[start:end]
+        start = end
 
 
-def train(flat: np.ndarray, texts: Iterator[np.ndarray], rate: float = 0.3) -> tuple[np.ndarray, int]:
-    """Parameters after one pass over texts, given as arrays of word classes with OUTSIDE between them, and the number of words."""
+def train(flat: np.ndarray, texts: Iterator[np.ndarray]) -> tuple[np.ndarray, int]:
+    """Parameters after one pass over texts, given as arrays of cells with OUTSIDE between them, and the number of words."""
     flat, seen = flat.copy(), 0
-    inputs, outputs, bias = split_parameters(flat)
-    kinds = np.eye(CLASSES + 1, dtype=np.float32)
-    for part in (part for classes in texts for part in stretches(classes)):
-        is_kind = kinds[part]
-        hidden = sum(table[around(part, d)] for table, d in zip(inputs, WINDOW, strict=True))
-        chances = hidden @ outputs + bias
-        chances -= chances.max(1, keepdims=True)
-        np.exp(chances, out=chances)
-        chances /= chances.sum(1, keepdims=True)
-        error = chances - around(is_kind, 0)[:, :CLASSES]
-        inside = around(part, 0) != OUTSIDE
-        error *= (inside * (rate / BATCH**0.5 / max(len(inside), 32) ** 0.5)).astype(np.float32)[:, None]
-        back = error @ outputs.T
-        outputs -= hidden.T @ error
-        bias -= error.sum(0)
-        for table, d in zip(inputs, WINDOW, strict=True):
-            table -= around(is_kind, d).T @ back
-        seen += int(inside.sum())
+    network = Network.of(flat)
+    for part in (part for cells in texts for part in stretches(cells)):
+        cells = part[REACH : len(part) - REACH]
+        inside = np.flatnonzero(cells != OUTSIDE)
+        hidden = seen_from(part, network)
+        rate = RATE / BATCH**0.5 / max(len(inside), 32) ** 0.5
+        error = softmax(hidden[inside] @ network.classes + network.class_bias)
+        error[np.arange(len(inside)), cells[inside] // CELLS] -= 1
+        error *= rate
+        back = np.zeros_like(hidden)
+        back[inside] = error @ network.classes.T
+        np.subtract(network.classes, hidden[inside].T @ error, out=network.classes)
+        np.subtract(network.class_bias, error.sum(0), out=network.class_bias)
+        for kind, at in by_class(cells):
+            near, table = hidden[at], network.cells[kind]
+            error = softmax(near @ table + network.cell_bias[kind])
+            error[np.arange(len(at)), cells[at] % CELLS] -= 1
+            error *= rate
+            back[at] += error @ table.T
+            table -= near.T @ error
+            network.cell_bias[kind] -= error.sum(0)
+        # All places with one cell change its vectors together.
+        order = np.argsort(part, kind="stable")
+        starts = np.flatnonzero(np.diff(part[order], prepend=-1))
+        spread = np.zeros((len(part), HIDDEN), np.float32)
+        for table, d in zip(network.inputs, WINDOW, strict=True):
+            spread[:] = 0
+            spread[REACH + d : REACH + d + len(cells)] = back
+            table[part[order[starts]]] -= np.add.reduceat(spread[order], starts)
+        seen += len(inside)
     return flat, seen
 
 
-def log_chances(flat: np.ndarray, classes: np.ndarray) -> float:
-    """Sum of the log-probabilities of all classes of a text, each given its neighbours."""
-    inputs, outputs, bias = split_parameters(flat)
-    total = 0.0
-    for part in stretches(classes):
-        hidden = sum(table[around(part, d)] for table, d in zip(inputs, WINDOW, strict=True))
-        chances = hidden @ outputs + bias
-        top = chances.max(1)
-        total += float((chances[np.arange(len(top)), around(part, 0)] - top).sum())
-        chances -= top[:, None]
-        np.exp(chances, out=chances)
-        total -= float(np.log(chances.sum(1)).sum())
-    return total
+def log_chances(flat: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Log-probability of the cell at each place, given its neighbours; 0 at places OUTSIDE."""
+    network, out = Network.of(flat), []
+    for part in stretches(texts):
+        cells = part[REACH : len(part) - REACH]
+        hidden, found = seen_from(part, network), np.zeros(len(cells))
+        chances = softmax(hidden @ network.classes + network.class_bias)
+        for kind, at in by_class(cells):
+            within = softmax(hidden[at] @ network.cells[kind] + network.cell_bias[kind])
+            found[at] = np.log(chances[at, kind]) + np.log(within[np.arange(len(at)), cells[at] % CELLS])
+        out.append(found)
+    return np.concatenate(out) if out else np.zeros(0)
 
 
 def train_everywhere(docs: DataFrame, words) -> np.ndarray:
     """One pass over all texts: every task trains alone, and the parameters are averaged."""
-    start = start_parameters(words.value.classes)
+    start = start_parameters(words.value.sums)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = words.value
-        cache = WordCache(lambda word: word_class(word, known.own))
+        cache = WordCache(word_hash)
 
         def texts():
             held, size = [], 0
             for batch in batches:
-                for text in batch.column(0):
-                    found = (text.as_py() or b"").lower().split()
-                    held.append(np.fromiter(map(cache.__getitem__, found), np.int64, len(found)))
-                    held.append(np.full(2, OUTSIDE))  # keeps texts apart
+                for found in hashed_texts(batch.column(0), cache):
+                    held += words.value.look_up(found)[0], np.full(REACH, OUTSIDE)  # keeps texts apart
                     size += len(found)
                     if size > 50_000:
                         yield np.concatenate(held)
@@ -195,7 +246,7 @@ def train_everywhere(docs: DataFrame, words) -> np.ndarray:
         flat, seen = train(start, texts())
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(flat * float(seen), pa.float64()),
-                                              pa.array([seen] * len(flat), pa.int64())], ["at", "weighted", "seen"])
+                                              pa.array(np.full(len(flat), seen))], ["at", "weighted", "seen"])
 
     texts = docs.select(F.col("text").cast("binary"))
     means = texts.mapInArrow(learn, "at int, weighted double, seen long").groupBy("at").agg((F.sum("weighted") / F.sum("seen")).alias("mean"))
@@ -207,32 +258,40 @@ def train_everywhere(docs: DataFrame, words) -> np.ndarray:
 
 def score_texts(docs: DataFrame, words, flat: np.ndarray) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_words, known (the sum without the log-counts of rarer words) and those words."""
+    shared = docs.sparkSession.sparkContext.broadcast(flat)
+
+    def scored(ids: pa.Array, texts: list[np.ndarray]) -> pa.RecordBatch:
+        sizes = np.array([len(t) for t in texts])
+        gaps = np.full(REACH, OUTSIDE)
+        cells, shares, frequent = words.value.look_up(np.concatenate(texts))
+        ends = np.cumsum(sizes)
+        apart = np.concatenate([p for end, n in zip(ends, sizes, strict=True) for p in (cells[end - n : end], gaps)])
+        sums = np.concatenate([[0.0], np.cumsum(log_chances(shared.value, apart)[apart != OUTSIDE] + shares)])
+        totals = [float(sums[end] - sums[end - n]) for end, n in zip(ends, sizes, strict=True)]
+        rarer = [np.unique(t[~frequent[end - n : end]], return_counts=True) for t, end, n in zip(texts, ends, sizes, strict=True)]
+        places = pa.array(np.concatenate([[0], np.cumsum([len(w) for w, _ in rarer])]), pa.int32())
+        items = pa.StructArray.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in zip(*rarer, strict=True)], ["word", "times"])
+        columns = [ids, pa.array(sizes, pa.int64()), pa.array(totals), pa.ListArray.from_arrays(places, items)]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "known", "rarer"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = words.value
-        cache = WordCache(model.look_up, 200_000)
+        cache = WordCache(word_hash)
         for batch in batches:
-            sizes, sums, others = [], [], []
-            for text in batch.column(1):
-                found = (text.as_py() or b"").lower().split()
-                total, rarer = 0.0, []
-                if found:
-                    kinds, shares, frequent = zip(*map(cache.__getitem__, found), strict=True)
-                    total = math.fsum(shares) + log_chances(flat, np.array(kinds))
-                    rarer = [{"word": word, "times": n} for word, n in Counter(compress(found, map(not_, frequent))).items()]
-                sizes.append(len(found))
-                sums.append(total)
-                others.append(rarer)
-            kind = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sums, pa.float64()), pa.array(others, kind)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "known", "rarer"])
+            held, first, size = [], 0, 0
+            for n, found in enumerate(hashed_texts(batch.column(1), cache), 1):
+                held.append(found)
+                size += len(found)
+                if size > 50_000 or n == len(batch):
+                    yield scored(batch.column(0)[first:n], held)
+                    held, first, size = [], n, 0
 
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(score, "doc_id long, n_words long, known double, rarer array<struct<word: binary, times: long>>")
+    return texts.mapInArrow(score, "doc_id long, n_words long, known double, rarer array<struct<word: long, times: long>>")
 
 
 def pseudo_likelihood(docs: DataFrame) -> DataFrame:
     """Train on ``docs`` and score each: doc_id, n_words, log_likelihood (the sum) and mean_log_likelihood."""
+    prepare_session(docs.sparkSession)
     counts = settle(count_words(docs), "words")
     words = docs.sparkSession.sparkContext.broadcast(learn_words(counts))
     scored = score_texts(docs, words, train_everywhere(docs, words))

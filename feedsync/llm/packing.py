@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedsync.llm.text import documents, settle
+from feedsync.session import prepare_session
 
 GROUPS = 200
 #: Pieces of one length are ranked in so many parts.
@@ -223,6 +224,7 @@ def ranked(pieces: DataFrame) -> DataFrame:
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """One row per piece of each document: doc_id, piece, start, length, ids_crc32, sequence_id, offset."""
+    prepare_session(docs.sparkSession)
     pieces = settle(tokenised_pieces(docs, tokenizer, capacity, end_id), "pieces")
     histogram = dict(pieces.groupBy("length").count().collect())  # one row for each length up to capacity
     places = np.array(sorted(plan_places(histogram, capacity)), np.int64).reshape(-1, 5)

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsync.llm.text import WordCache, documents
+from feedsync.session import prepare_session
 
 BUCKETS = 1 << 16
 #: Labelled documents to learn from, at most.
@@ -109,6 +110,7 @@ def train(examples: list[tuple[int, np.ndarray, np.ndarray]], size: int = 8, epo
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, examples: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
     """Features of at most ``examples`` labelled documents, gathered from the executors."""
+    prepare_session(docs.sparkSession)
     marked = labels.filter("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     chosen = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples).withColumnRenamed("doc_id", "chosen_id")
 
@@ -129,6 +131,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, examples: int) -> list
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with ``score``: the probability of label 1.  An own column of that name is replaced."""
+    prepare_session(docs.sparkSession)
     difference = model.layer[:, 1] - model.layer[:, 0]
     parts = docs.sparkSession.sparkContext.broadcast((model.vectors @ difference).astype(np.float64))
     bias = float(model.bias[1] - model.bias[0])

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedsync.llm.text import WordCache, documents, hash_windows, hash_words, settle, word_hash_cache
+from feedsync.session import prepare_session
 
 ORDER = 4
 BITS = 6
@@ -187,6 +188,7 @@ def measure(text: bytes, model: Perplexity, cache: WordCache) -> tuple:
 
 def measured(docs: DataFrame, kept: list[str]) -> DataFrame:
     """The columns ``kept`` of ``docs``, and a struct ``measures``, under a model of all its texts."""
+    prepare_session(docs.sparkSession)
     counts = count_runs(docs).toArrow()  # 64**4 rows at most
     order = np.argsort(counts["run"].to_numpy())
     model = docs.sparkSession.sparkContext.broadcast(Perplexity(counts["run"].to_numpy()[order], counts["n"].to_numpy()[order]))

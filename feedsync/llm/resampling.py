@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from feedsync.llm.decontamination import words_of
 from feedsync.llm.ranks import numbered
 from feedsync.llm.text import documents, settle
+from feedsync.session import prepare_session
 
 BUCKETS = 10_000
 #: CRC-32 polynomial, lowest power in the highest bit.
@@ -165,6 +166,7 @@ def resample(
 
     Of the documents with ``least_words`` words or more, ``percent`` in a hundred are drawn; the others have no rank.
     """
+    prepare_session(docs.sparkSession)
     features = settle(bucketed(docs, longest, buckets), "features")
     aims = bucketed(target.select(F.lit(None).cast("long").alias("doc_id"), "text"), longest, buckets)
     gain = gains(bucket_counts(features, buckets), bucket_counts(aims, buckets))

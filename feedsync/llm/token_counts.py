@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from feedsync.llm.text import WordCache, documents
+from feedsync.session import prepare_session
 
 SPACE = "▁"
 #: A word with the spaces before it, spaces without a word, or one line break or tab.  Pieces may hold a carriage return.
@@ -75,6 +76,7 @@ def piece_counter(pieces: list[tuple[str, float]]):
 
 def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_words and n_tokens.  ``vocabulary`` is the path of a piece file."""
+    prepare_session(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of_word = piece_counter(unigram_pieces(vocabulary))

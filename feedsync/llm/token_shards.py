@@ -34,6 +34,7 @@ from feedsync.llm.packing import byte_level_encoder
 from feedsync.llm.text import documents, settle
 from feedsync.session import new_work_dir
 from feedsync.sources.filetree import ensure_parent, join, resolve
+from feedsync.session import prepare_session
 
 #: Tokens are stored as two bytes each, least significant first.
 TOKEN = np.dtype("<u2")
@@ -138,6 +139,7 @@ def materialise(docs: DataFrame, folder: str, tokenizer: str, length: int = 2048
 
     Returns slot, doc_ids (documents with tokens in the sequence), shard, offset (in bytes) and tokens_crc32.
     """
+    prepare_session(docs.sparkSession)
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0  # about as many as bytes of tokens
     tasks = max(1, docs.rdd.getNumPartitions())
     sequences = token_sequences(docs, tokenizer, length, end_id)
