@@ -38,8 +38,8 @@ REACH = max(WINDOW)
 HIDDEN = 16
 #: Cell of the places between texts.
 OUTSIDE = CLASSES * CELLS
-BATCH = 1024
-RATE = 1.0
+BATCH = 4096
+RATE = 3.0
 
 
 class Words(NamedTuple):

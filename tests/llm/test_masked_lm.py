@@ -37,12 +37,12 @@ def trained(texts):
 
 def test_chances_match_a_naive_computation():
     rng = np.random.default_rng(2)
-    text = rng.integers(0, OUTSIDE, 3000)
+    text = rng.integers(0, OUTSIDE, 5000)
     text[[700, 701]] = OUTSIDE
     flat = trained([text])
     network, got = Network.of(flat.astype(float)), log_chances(flat, text)
     cell = lambda i: text[i] if 0 <= i < len(text) else OUTSIDE
-    for i in (0, 1, 699, 702, 1023, 1024, 1500, 2999):
+    for i in (0, 1, 699, 702, 4095, 4096, 4500, 4999):
         hidden = sum(network.inputs[n][cell(i + d)] for n, d in enumerate(WINDOW))
         kind, place = divmod(text[i], CELLS)
         share = lambda scores, at: scores[at] - math.log(sum(math.exp(s) for s in scores))
