@@ -151,27 +151,33 @@ def stretches(cells: np.ndarray) -> Iterator[np.ndarray]:
         yield padded[at : at + BATCH + 2 * REACH]
 
 
-def softmax(scores: np.ndarray) -> np.ndarray:
-    np.exp(scores - scores.max(1, keepdims=True), out=scores)
-    scores /= scores.sum(1, keepdims=True)
-    return scores
-
-
 def seen_from(part: np.ndarray, network: Network) -> np.ndarray:
     """What the neighbours say about each place of a stretch."""
     places = len(part) - 2 * REACH
-    return sum(table[part[REACH + d : REACH + d + places]] for table, d in zip(network.inputs, WINDOW, strict=True))
+    return sum(table.take(part[REACH + d : REACH + d + places], 0) for table, d in zip(network.inputs, WINDOW, strict=True))
+
+
+def by_class(cells: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """The places with a word, those of one class together, and where each class's places are among them."""
+    kinds = cells // CELLS
+    ends = np.cumsum(np.bincount(kinds, minlength=CLASSES + 1))[:CLASSES].tolist()
+    parts = [(kind, slice(start, end)) for kind, (start, end) in enumerate(zip([0, *ends], ends, strict=False)) if end > start]
+    return np.argsort(kinds.astype(np.int16), kind="stable")[: ends[-1]], parts
 
 
-def by_class(cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The places of each class of words in a stretch."""
-    order = np.argsort(cells // CELLS, kind="stable")
-    ends = np.cumsum(np.bincount(cells // CELLS, minlength=CLASSES + 1))
-    start = 0
-    for kind, end in enumerate(ends[:CLASSES].tolist()):
-        if end > start:
-            yield kind, order[start:end]
-        start = end
+def exponentials(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``scores`` turned into their exponentials, kept within what 32 bits can hold, and the sum of each row."""
+    np.clip(scores, -80, 80, out=scores)
+    np.exp(scores, out=scores)
+    return scores, scores @ np.ones(scores.shape[1], scores.dtype)
+
+
+def errors(scores: np.ndarray, right: np.ndarray, rate: float) -> np.ndarray:
+    """How far the chances that follow from ``scores`` are from the right answers, times the rate."""
+    chances, sums = exponentials(scores)
+    chances *= (rate / sums)[:, None]
+    chances[np.arange(len(right)), right] -= rate
+    return chances
 
 
 def train(flat: np.ndarray, texts: Iterator[np.ndarray]) -> tuple[np.ndarray, int]:
@@ -180,48 +186,47 @@ def train(flat: np.ndarray, texts: Iterator[np.ndarray]) -> tuple[np.ndarray, in
     network = Network.of(flat)
     for part in (part for cells in texts for part in stretches(cells)):
         cells = part[REACH : len(part) - REACH]
-        inside = np.flatnonzero(cells != OUTSIDE)
-        hidden = seen_from(part, network)
-        rate = RATE / BATCH**0.5 / max(len(inside), 32) ** 0.5
-        error = softmax(hidden[inside] @ network.classes + network.class_bias)
-        error[np.arange(len(inside)), cells[inside] // CELLS] -= 1
-        error *= rate
-        back = np.zeros_like(hidden)
-        back[inside] = error @ network.classes.T
-        np.subtract(network.classes, hidden[inside].T @ error, out=network.classes)
+        order, parts = by_class(cells)
+        near, (kinds, places) = seen_from(part, network).take(order, 0), np.divmod(cells[order], CELLS)
+        rate = np.float32(RATE / BATCH**0.5 / max(len(order), 32) ** 0.5)
+        error = errors(near @ network.classes + network.class_bias, kinds, rate)
+        back = error @ network.classes.T
+        np.subtract(network.classes, near.T @ error, out=network.classes)
         np.subtract(network.class_bias, error.sum(0), out=network.class_bias)
-        for kind, at in by_class(cells):
-            near, table = hidden[at], network.cells[kind]
-            error = softmax(near @ table + network.cell_bias[kind])
-            error[np.arange(len(at)), cells[at] % CELLS] -= 1
-            error *= rate
+        for kind, at in parts:
+            table = network.cells[kind]
+            error = errors(near[at] @ table + network.cell_bias[kind], places[at], rate)
             back[at] += error @ table.T
-            table -= near.T @ error
+            table -= near[at].T @ error
             network.cell_bias[kind] -= error.sum(0)
         # All places with one cell change its vectors together.
-        order = np.argsort(part, kind="stable")
-        starts = np.flatnonzero(np.diff(part[order], prepend=-1))
-        spread = np.zeros((len(part), HIDDEN), np.float32)
+        by_cell = np.argsort(part.astype(np.int16), kind="stable")
+        starts = np.flatnonzero(np.diff(part[by_cell], prepend=-1))
         for table, d in zip(network.inputs, WINDOW, strict=True):
-            spread[:] = 0
-            spread[REACH + d : REACH + d + len(cells)] = back
-            table[part[order[starts]]] -= np.add.reduceat(spread[order], starts)
-        seen += len(inside)
+            spread = np.zeros((len(part), HIDDEN), np.float32)
+            spread[order + REACH + d] = back
+            table[part[by_cell[starts]]] -= np.add.reduceat(spread.take(by_cell, 0), starts)
+        seen += len(order)
     return flat, seen
 
 
 def log_chances(flat: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """Log-probability of the cell at each place, given its neighbours; 0 at places OUTSIDE."""
-    network, out = Network.of(flat), []
-    for part in stretches(texts):
+
+    def chosen(scores, right):
+        own = scores[np.arange(len(right)), right]
+        return own - np.log(exponentials(scores)[1])
+
+    network, out = Network.of(flat), np.zeros(len(texts))
+    for n, part in enumerate(stretches(texts)):
         cells = part[REACH : len(part) - REACH]
-        hidden, found = seen_from(part, network), np.zeros(len(cells))
-        chances = softmax(hidden @ network.classes + network.class_bias)
-        for kind, at in by_class(cells):
-            within = softmax(hidden[at] @ network.cells[kind] + network.cell_bias[kind])
-            found[at] = np.log(chances[at, kind]) + np.log(within[np.arange(len(at)), cells[at] % CELLS])
-        out.append(found)
-    return np.concatenate(out) if out else np.zeros(0)
+        order, parts = by_class(cells)
+        near, (kinds, places) = seen_from(part, network).take(order, 0), np.divmod(cells[order], CELLS)
+        found = chosen(near @ network.classes + network.class_bias, kinds)
+        for kind, at in parts:
+            found[at] += chosen(near[at] @ network.cells[kind] + network.cell_bias[kind], places[at])
+        out[n * BATCH + order] = found
+    return out
 
 
 def train_everywhere(docs: DataFrame, words) -> np.ndarray:
