@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from feedsync.operators import approx as _approx
 from feedsync.operators import availability as _availability
 from feedsync.operators import catalog as _catalog
+from feedsync.operators import cleanup as _cleanup
 from feedsync.operators import coverage as _coverage
-from feedsync.operators import episodes as _episodes
 from feedsync.operators import error_log as _errors
+from feedsync.operators import episodes as _episodes
 from feedsync.operators import fetch_planning as _fp
 from feedsync.operators import fetching as _fetching
 from feedsync.operators import known_missing as _km
@@ -329,3 +330,8 @@ def failure_episodes(spark, folder) -> DataFrame:
     """How long each URL kept failing before a fetch succeeded; open failures have no ``recovered_at``."""
     t = _t(spark, folder)
     return _episodes.failure_episodes(_records(t), t.fetch_log)
+
+
+def orphan_landing_cleanup(spark, folder) -> DataFrame:
+    """Leftover partial downloads that no run's planned fetch will clear."""
+    return _cleanup.orphan_landing_cleanup(fetch_plan(spark, folder), _t(spark, folder).landing)

@@ -19,6 +19,7 @@ from feedsync.functions.json_docs import parse_error_line
 from feedsync.operators import fetch_planning as _fp
 from feedsync.operators import fetching as _fetching
 from feedsync.operators.catalog import entry_naming
+from feedsync.operators.cleanup import damaged_answers
 from feedsync.operators.error_log import RECORD_COLUMNS, iso_instant
 from feedsync.operators.ledgers import DEFAULT_AS_OF, current_publish_ledger, publish_ledger_for_runs, upload_rows_under
 from feedsync.operators.objects import DATA_PREFIX, DEFAULT_BUCKET
@@ -130,6 +131,16 @@ def fetch_files(spark, folder) -> DataFrame:
     return staged.select("url", "http_status", "failure", "length", "checksum")
 
 
+def download_quarantine(spark, folder) -> DataFrame:
+    """Successful answers whose body was cut short or isn't a Parquet file.
+
+    Their bodies are written to a quarantine table with the reason, so that they can be looked at.
+    """
+    path = new_work_dir(spark, "download-quarantine")
+    damaged_answers(SyncTables(spark, folder).origin).write.parquet(path)
+    return spark.read.parquet(path).select("url", "error_type", "expected", "received")
+
+
 def known_missing_forget(spark, folder) -> DataFrame:
     """Forget known-missing URLs the origin now serves (status 200) and persist the set."""
     t, ws = loaded_workspace(spark, folder, "missing_lines")
@@ -286,7 +297,7 @@ def run_history_replay(spark, folder, root: str = "/srv/landing") -> DataFrame:
 
 
 __all__ = [
-    "fetch_files", "known_missing_forget", "stale_ledger", "error_log_scan", "ingest_run", "ingest_run_by_id", "ingest_given_manifest", "land_files", "fetch_ledger_upsert", "error_log", "fetch_ledger_reset", "known_missing_add",
+    "fetch_files", "download_quarantine", "known_missing_forget", "stale_ledger", "error_log_scan", "ingest_run", "ingest_run_by_id", "ingest_given_manifest", "land_files", "fetch_ledger_upsert", "error_log", "fetch_ledger_reset", "known_missing_add",
     "ledger_compact", "publish_run", "publish_ledger_upsert", "delete_published", "publish_files", "object_delete", "object_put", "sync_run",
     "run_history_replay",
 ]
