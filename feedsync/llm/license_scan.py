@@ -99,17 +99,31 @@ RULES = [
     (["CcByName"], "CC-BY-4.0"),
 ]
 
+#: Further licences that are known by their SPDX tag alone.
+TAGGED = (
+    "0BSD", "AGPL-3.0-only", "AGPL-3.0-or-later", "BSD-2-Clause", "BSL-1.0", "CC-BY-SA-4.0", "CC0-1.0", "EPL-2.0", "GPL-2.0-only", "ISC",
+    "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "Unlicense", "Zlib",
+)
+TAGS = {f"Tag-{name}": ["spdx license identifier " + name.lower().replace("-", " ")] for name in TAGGED}
+TAG_RULES = [([f"Tag-{name}"], name) for name in TAGGED]
+
+#: What may stand before a sentence that names a licence.
+LEAD_IN = "this (?:code|file|library|module|package|program|project|repository|software|work) is (?=(?:licensed|released) )"
+#: The name in the third clause of BSD licences, which each project fills in.
+HOLDER, ANY_HOLDER = "the copyright holder", r"\S++(?: \S++){0,15}?"
+
 #: Every known sentence holds one of these; texts without any need no closer look.
 STEMS = ("licen", "permi", "warrant", "copyright", "redistribut")
 
 
 #: A known sentence from one sentence end to another, whatever ends lie between its own words; longer ones go first.
-KNOWN = "(?<=[\r\n])(?:{})(?=[\r\n])".format(
+KNOWN = "(?<=[\r\n])(?:{})?(?:{})(?=[\r\n])".format(
+    LEAD_IN,
     "|".join(
-        re.escape(sentence).replace(r"\ ", "[ \n]++")
-        for sentence in sorted(chain.from_iterable(SENTENCES.values()), key=len, reverse=True)
-    )
-)
+        re.escape(sentence).replace(r"\ ", " ").replace(f"name of {HOLDER}", f"name of {ANY_HOLDER}")
+        for sentence in sorted(chain.from_iterable([*SENTENCES.values(), *TAGS.values()]), key=len, reverse=True)
+    ),
+).replace(" ", "[ \n]++")
 
 
 def _words(text: Column) -> Column:
@@ -126,15 +140,21 @@ def _identifiers(text: Column) -> Column:
     A sentence may run over several lines, stand on a line of its own after one without an end, or hold colons,
     semicolons and abbreviations itself.
     """
-    names = F.create_map(*(F.lit(x) for name, forms in SENTENCES.items() for form in forms for x in (form, name)))
+    names = F.create_map(*(F.lit(x) for name, forms in (SENTENCES | TAGS).items() for form in forms for x in (form, name)))
     found = F.regexp_extract_all(_words(text), F.lit(KNOWN), F.lit(0))
-    return F.transform(found, lambda s: names[F.regexp_replace(s, r"[ \n]+", " ")])
+
+    def name(sentence):
+        whole = F.regexp_replace(sentence, r"[ \n]+", " ")
+        usual = F.regexp_replace(F.regexp_replace(whole, "^" + LEAD_IN, ""), "^neither the name of .+? nor ", f"neither the name of {HOLDER} nor ")
+        return F.coalesce(names[whole], names[usual])
+
+    return F.transform(found, name)
 
 
 def licences_of(identifiers: Column) -> Column:
     """Licences that the ordered rules find in a sequence of identifiers, in the order of the text."""
     left = F.concat(F.lit(" "), F.array_join(identifiers, "  "), F.lit(" "))
-    for sequence, licence in RULES:
+    for sequence, licence in RULES + TAG_RULES:
         left = F.replace(left, F.lit(" " + "  ".join(sequence) + " "), F.lit(f" ={licence} "))
     return F.array_distinct(F.regexp_extract_all(left, F.lit(r" =(\S+) "), F.lit(1)))
 

@@ -1,6 +1,6 @@
 import re
 
-from feedsync.llm.license_scan import RULES, SENTENCES, STEMS, scan_licences
+from feedsync.llm.license_scan import RULES, SENTENCES, STEMS, TAGGED, scan_licences
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 # of this software and associated documentation files (the "Software"), to deal
@@ -124,3 +124,23 @@ def test_licences_after_a_wrapped_one_are_kept(docs):
     text = MIT + "\n\nThe fonts have no full stop here\nLicensed under the Apache License, Version 2.0.\n"
     (row,) = scan_licences(docs([(1, text)])).collect()
     assert (row.licences, row.status) == (["MIT", "Apache-2.0"], "licensed")
+
+
+def test_names_lead_ins_and_tags_may_vary(docs):
+    bsd = "\n".join(WORDINGS[name][0] for name in ("BsdGrant", "BsdSource", "BsdBinary"))
+    endorse = WORDINGS["BsdEndorse"][0]
+    cases = [
+        (bsd + "\n" + endorse.replace("copyright holder", "University of\n   Somewhere"), ["BSD-3-Clause"]),
+        (bsd + "\n" + endorse.replace("the copyright holder", "Example, Inc."), ["BSD-3-Clause"]),
+        (bsd, ["BSD-2-Clause"]),
+        ("This project is licensed under the MIT License.", ["MIT"]),
+        ("This file is\nlicensed under the Apache License, Version 2.0.", ["Apache-2.0"]),
+        ("This software is not licensed under the MIT License.", []),
+        *((f"// SPDX-License-Identifier: {name}\nint a;", [name]) for name in TAGGED),
+    ]
+    got = {r.doc_id: r.licences for r in scan_licences(docs([(i, text) for i, (text, _) in enumerate(cases)])).collect()}
+    assert [got[i] for i in range(len(cases))] == [licences for _, licences in cases]
+
+
+def test_empty_table(docs):
+    assert scan_licences(docs([])).collect() == []
