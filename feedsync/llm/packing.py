@@ -3,7 +3,7 @@
 Lengths are whole numbers up to the sequence length, so a corpus of any size is described by one count per
 length.  The plan is made from these counts alone, and documents take their places by rank:
 
-1. Pieces longer than an eighth of a sequence are grouped by length into groups of equal number, and each group
+1. Pieces longer than a third of a sequence are grouped by length into groups of equal number, and each group
    is rounded up to its longest.
 2. With so few sizes, whole configurations are optimised: the longest size left, filled up as well as the others
    can, as often as their numbers allow.
@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 from feedsync.llm.text import documents, settle
 from feedsync.session import prepare_session
 
-GROUPS = 200
-#: Pieces of one length are ranked in so many parts.
-PARTS = 64
+GROUPS = 2048
+#: Pieces of one length are ranked in so many parts, or in more if a part would hold more than ``PART_PIECES``.
+PARTS, PART_PIECES = 64, 1_000_000
 #: How byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -158,11 +158,11 @@ def place_large(lengths: list[tuple[int, int]], capacity: int) -> tuple[list[Pla
 
 def plan_places(histogram: dict[int, int], capacity: int) -> list[Place]:
     """Places for all pieces, given how many there are of each length."""
-    lengths = sorted(histogram.items(), reverse=True)
-    places, runs = place_large([x for x in lengths if x[0] > capacity // 8], capacity)
+    lengths, large = sorted(histogram.items(), reverse=True), capacity // 3
+    places, runs = place_large([x for x in lengths if x[0] > large], capacity)
     sequence = sum(run.count for run in runs)
     runs.sort()
-    for length, count in (x for x in lengths if x[0] <= capacity // 8):
+    for length, count in (x for x in lengths if x[0] <= large):
         first = 0
         while first < count:
             best = bisect_left(runs, (length,))
@@ -206,17 +206,21 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int
     return docs.select("doc_id", "text").mapInArrow(pieces, schema)
 
 
-def ranked(pieces: DataFrame) -> DataFrame:
+def ranked(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
     """``pieces`` with ``rank``: 0, 1, 2 ... among those of the same length.
 
     Each length is ranked in parts, since one length may hold most of the pieces.
     """
-    parted = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(PARTS)).cast("int"))
+    parts = F.lit(PARTS)
+    for length, count in histogram.items():
+        if count > PARTS * PART_PIECES:
+            parts = F.when(F.col("length") == length, -(-count // PART_PIECES)).otherwise(parts)
+    parted = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), parts).cast("int"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         parted.groupBy("length", "part").agg(F.count("*").alias("n"))
         .select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    )  # at most PARTS rows for each length
+    )  # PARTS rows for each length, and one for every PART_PIECES pieces
     within = Window.partitionBy("length", "part").orderBy("doc_id", "piece", "ids_crc32")
     numbered = parted.withColumn("within", F.row_number().over(within) - 1)
     return numbered.join(F.broadcast(starts), ["length", "part"]).select(*pieces.columns, (F.col("before") + F.col("within")).alias("rank"))
@@ -240,7 +244,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0)
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "sequence_id", "offset"])
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-    return ranked(pieces).mapInArrow(assign, schema)
+    return ranked(pieces, histogram).mapInArrow(assign, schema)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,12 @@ import math
 import os
 import random
 import zlib
+from bisect import bisect_left, insort
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from feedsync.llm import packing
 from feedsync.llm.packing import byte_level_encoder, pack, plan_places
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -41,6 +43,33 @@ def test_plans_are_valid_and_near_the_lower_bound():
     assert check_places({}, 64) == 0
 
 
+def best_fit_decreasing(histogram, capacity):
+    """Number of sequences when every piece, longest first, goes to the fullest one that holds it."""
+    rooms = []
+    for length in sorted(histogram, reverse=True):
+        for _ in range(histogram[length]):
+            at = bisect_left(rooms, length)
+            insort(rooms, (rooms.pop(at) if at < len(rooms) else capacity) - length)
+    return len(rooms)
+
+
+def test_as_few_sequences_as_best_fit_decreasing_or_nearly():
+    rng = random.Random(8)
+    for middle in (100, 300, 700, 1100):
+        histogram = {}
+        for _ in range(10_000):
+            n = min(2048, int(rng.lognormvariate(math.log(middle), 0.9)) + 1)
+            histogram[n] = histogram.get(n, 0) + 1
+        assert check_places(histogram, 2048) <= best_fit_decreasing(histogram, 2048) * 1.001 + 1
+
+
+def test_a_length_of_many_pieces_is_ranked_in_more_parts(docs, monkeypatch):
+    monkeypatch.setattr(packing, "PARTS", 2)
+    monkeypatch.setattr(packing, "PART_PIECES", 10)
+    packed = pack(docs([(i, "same words" if i % 9 else "other") for i in range(300)]), TOKENIZER, capacity=16).collect()
+    assert len(packed) == len({(r.sequence_id, r.offset) for r in packed}) == 300
+
+
 def test_packed_pieces_rebuild_the_documents(docs):
     rng = random.Random(6)
     texts = ["", None, "one", "a  b\n\n c <|endoftext|> d", "é漢🙂" * 50, "x" * 5000]
