@@ -1,7 +1,8 @@
 """Chat records of any known layout as canonical turns, and turns as training text with a loss mask.
 
 A table's layout is known by its fingerprint: a hash of its nested field paths.  Each known fingerprint has a declarative
-mapping from fields to turns.  Fields that belong to no layout are left aside.
+mapping from fields to turns.  Fields that the layout doesn't have are left aside, whatever their names; where the fields
+of several layouts are there, the one listed first is taken.
 
 The template puts every turn between control strings.  The same strings inside a text are escaped, so that the formatted
 text can be read back exactly, and no user can forge a turn.  A conversation stays one row per turn, since it may be of any length.
@@ -71,7 +72,6 @@ LAYOUTS = [
     (["instruction", "output"], lambda: _asked("instruction", "output")),
 ]
 MAPPINGS = {fingerprint(paths): mapping for paths, mapping in LAYOUTS}
-KNOWN_FIELDS = {path for paths, _ in LAYOUTS for path in paths}
 #: Other names of the roles.
 ROLES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
@@ -81,16 +81,18 @@ def canonical_turns(records: DataFrame, key: str = "conv_id") -> DataFrame:
 
     A layout that isn't known is an error that names the field paths found.
     """
-    paths = [p for p in field_paths(records.schema) if p in KNOWN_FIELDS]
-    mapping = MAPPINGS.get(fingerprint(paths))
-    if mapping is None:
-        raise ValueError(f"no mapping for the fields {field_paths(records.schema)}")
-    order = F.col("turn") if "turn" in paths else F.lit(0)
+    paths = field_paths(records.schema)
+    prints = (fingerprint([p for p in paths if p in fields]) for fields, _ in LAYOUTS)
+    known = next((p for p in prints if p in MAPPINGS), None)
+    if known is None:
+        raise ValueError(f"no mapping for the fields {paths}")
+    mapping, by_turn = MAPPINGS[known], known == fingerprint(["turn", "role", "text"])
+    order = F.col("turn") if by_turn else F.lit(0)
     turns = records.select(F.col(key).alias("conv_id"), order.cast("long").alias("record"), F.posexplode(mapping()).alias("at", "said"))
     role = F.coalesce("said.role", F.lit("user"))
     for name, meant in ROLES.items():
         role = F.when(F.col("said.role") == name, meant).otherwise(role)
-    place = F.col("record") if "turn" in paths else F.col("at").cast("long")
+    place = F.col("record") if by_turn else F.col("at").cast("long")
     return turns.select("conv_id", place.alias("turn"), role.alias("role"), F.coalesce("said.text", F.lit("")).alias("text"))
 
 
@@ -123,9 +125,10 @@ def format_turns(turns: DataFrame) -> DataFrame:
 def read_turns(formatted: DataFrame) -> DataFrame:
     """Turns read back from formatted text: conv_id, turn, role, text, learned (the text under the loss mask)."""
     text = F.col("formatted")
-    role = F.regexp_extract(text, r"(?s)^<<ROLE ((?:[^<\\]|\\.)*)</ROLE> ", 1)
-    start = F.char_length(F.lit(OTHER_START + OTHER_END)) + F.char_length(role)
-    role = unescape(role)
+    # The role, after a space, ends at the first closing mark with an even number of backslashes before it.
+    role = F.regexp_extract(text, r"(?s)^<<ROLE(.*?[^\\](?:\\\\)*+)</ROLE> ", 1)
+    start = len(OTHER_START + OTHER_END) - 1 + F.char_length(role)
+    role = unescape(F.substring(role, F.lit(2), F.char_length(role)))
     for name, mark in STARTS.items():
         role = F.when(text.startswith(mark), name).otherwise(role)
         start = F.when(text.startswith(mark), len(mark)).otherwise(start)
