@@ -18,7 +18,8 @@ Sets are known by 64-bit hashes: N distinct sets have a chance of about N^2 / 2^
 
 Defined results: a null or empty text, or one without words, has no shingles and no links;
 a text of fewer words than a shingle is one shingle.  Rows that repeat a ``doc_id`` are looked at
-one by one and all returned; a component's id is its smallest ``doc_id`` that isn't null.
+one by one and all returned; a component's id is its smallest ``doc_id`` that isn't null.  When near duplicates are dropped,
+a row is known by its ``doc_id`` and text together: other texts under the same id stay.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedsync.llm.graph import components
@@ -55,7 +56,7 @@ def required_overlap(sizes: int, percent: int) -> int:
     return -(-percent * sizes // (100 + percent))
 
 
-def _bytes(docs: DataFrame, *columns: str) -> DataFrame:
+def _bytes(docs: DataFrame, *columns: str | Column) -> DataFrame:
     return docs.select(*columns, F.col("text").cast("binary").alias("text"))
 
 
@@ -65,13 +66,13 @@ def prefix_overlap(size: int, percent: int) -> int:
 
 
 def shingle_prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """One row per document: doc_id, n_shingles, node (hash of the set), prefix (first shingles), needed (in common)."""
+    """One row per document: doc_id, text_hash, n_shingles, node (hash of the set), prefix (first shingles), needed (in common)."""
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = word_hash_cache()
         for batch in batches:
             sizes, nodes, firsts, needed = [], [], [], []
-            for text in batch.column(1):
+            for text in batch.column(2):
                 hashes = shingle_set(text.as_py(), words, cache)
                 n = len(hashes)
                 least = -(-percent * n // 100)  # also the least size of a similar set
@@ -79,12 +80,12 @@ def shingle_prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 nodes.append(node_of(hashes))
                 firsts.append(hashes[: n - least + prefix_overlap(n, percent)].view(np.int64))
                 needed.append(prefix_overlap(least, percent))
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+            columns = [*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                        pa.array(firsts, pa.list_(pa.int64())), pa.array(needed, pa.int32())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "prefix", "needed"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "n_shingles", "node", "prefix", "needed"])
 
-    schema = "doc_id long, n_shingles long, node long, prefix array<long>, needed int"
-    return _bytes(docs, "doc_id").mapInArrow(prefixes, schema)
+    schema = "doc_id long, text_hash long, n_shingles long, node long, prefix array<long>, needed int"
+    return _bytes(docs, "doc_id", F.xxhash64("text").alias("text_hash")).mapInArrow(prefixes, schema)
 
 
 def node_of(hashes: np.ndarray) -> int:
@@ -205,16 +206,22 @@ def similar_links(docs: DataFrame, families: DataFrame, words: int, percent: int
     return pairs.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(link, "a long, b long")
 
 
+def _rooted(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """One row per row of ``docs``: doc_id, text_hash, n_shingles and root, which is the same all over a component."""
+    prepare_session(docs.sparkSession)
+    sets = settle(shingle_prefixes(docs, words, percent), "shingles")
+    families = settle(candidate_families(sets), "families")
+    linked = components(similar_links(docs, families, words, percent))
+    named = sets.select("doc_id", "text_hash", "n_shingles", "node").join(linked, "node", "left")
+    return named.select("doc_id", "text_hash", "n_shingles", F.coalesce("root", "node").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles and component_id.
 
     Two documents link when ``100 * shared >= percent * union`` of their shingles of ``words`` words.
     """
-    prepare_session(docs.sparkSession)
-    sets = settle(shingle_prefixes(docs, words, percent), "shingles")
-    families = settle(candidate_families(sets), "families")
-    linked = components(similar_links(docs, families, words, percent))
-    named = sets.select("doc_id", "n_shingles", "node").join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    named = _rooted(docs, words, percent)
     smallest = named.filter("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     alone = F.col("n_shingles") == 0
     return named.join(smallest, "root", "left").select(
@@ -223,10 +230,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` with one document of each component: the one with the smallest doc_id."""
-    prepare_session(docs.sparkSession)
-    gone = near_duplicates(docs, words, percent).filter("doc_id <> component_id").select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, docs.doc_id == gone.gone_id, "left_anti")
+    """The rows of ``docs`` with one document of each component: the one with the smallest doc_id (null comes last)."""
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    named = _rooted(docs, words, percent).filter("n_shingles > 0").select("root", row.alias("row"))
+    stays = named.groupBy("root").agg(F.min("row").alias("stays"))
+    gone = named.join(stays, "root").filter("row <> stays").select(F.col("row.doc_id").alias("gone_id"), F.col("row.text_hash").alias("gone_text"))
+    same = docs.doc_id.eqNullSafe(gone.gone_id) & (F.xxhash64(docs.text) == gone.gone_text)
+    return docs.join(gone.distinct(), same, "left_anti")
 
 
 def shingle_components(spark: SparkSession, folder: str) -> DataFrame:

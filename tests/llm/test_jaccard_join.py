@@ -57,7 +57,14 @@ def test_components_match_brute_force(docs, monkeypatch, words, percent, block):
 def test_one_document_of_each_component_stays(docs):
     text = " ".join(f"word{i}" for i in range(100))
     table = docs([(5, text), (2, text + " end"), (9, "short"), (4, None), (None, text), (8, None)])
-    assert {r.doc_id for r in drop_near_duplicates(table).collect()} == {2, 9, 4, 8, None}
+    assert {r.doc_id for r in drop_near_duplicates(table).collect()} == {2, 9, 4, 8}
+
+
+def test_another_text_under_the_id_of_a_near_copy_stays(docs):
+    text = " ".join(f"word{i}" for i in range(100))
+    rows = [(1, text), (2, text + " end"), (2, "a text of its own"), (None, "without an id"), (3, text + " more"), (3, None)]
+    kept = {(r.doc_id, r.text) for r in drop_near_duplicates(docs(rows)).collect()}
+    assert kept == {rows[0], rows[2], rows[3], rows[5]}
 
 
 def test_empty_table(docs):
