@@ -45,6 +45,8 @@ SENTENCES = {
         "licensed under the apache license version 2.0",
         "licensed under the apache license version 2.0 the license",
         "released under the apache license version 2.0",
+        "apache license version 2.0",
+        "apache license version 2.0 january 2004",
         "spdx license identifier apache 2.0",
     ],
     "ApacheObey": ["you may not use this file except in compliance with the license"],
@@ -62,7 +64,7 @@ SENTENCES = {
         "released under the gnu general public license version 3",
         "spdx license identifier gpl 3.0 only",
     ],
-    "MitName": ["released under the mit license", "licensed under the mit license", "spdx license identifier mit"],
+    "MitName": ["released under the mit license", "licensed under the mit license", "mit license", "the mit license mit", "spdx license identifier mit"],
     "BsdName": ["released under the bsd 3 clause license", "licensed under the bsd 3 clause license", "spdx license identifier bsd 3 clause"],
     "MplName": [
         "this source code form is subject to the terms of the mozilla public license v 2.0",
@@ -107,6 +109,10 @@ TAGGED = (
 TAGS = {f"Tag-{name}": ["spdx license identifier " + name.lower().replace("-", " ")] for name in TAGGED}
 TAG_RULES = [([f"Tag-{name}"], name) for name in TAGGED]
 
+#: What joins licences in the expression after a tag; each is then read as if it had a tag of its own.
+TAG = "SPDX-License-Identifier: "
+ALTERNATIVE = rf" (?:OR|AND) (?<={TAG}[\w.+() -]{{1,200}})"
+
 #: What may stand before a sentence that names a licence.
 LEAD_IN = "this (?:code|file|library|module|package|program|project|repository|software|work) is (?=(?:licensed|released) )"
 #: The name in the third clause of BSD licences, which each project fills in.
@@ -128,6 +134,7 @@ KNOWN = "(?<=[\r\n])(?:{})?(?:{})(?=[\r\n])".format(
 
 def _words(text: Column) -> Column:
     """Lower-case words apart by a space, by a line feed where a sentence or line may end, or by a carriage return at a blank line."""
+    text = F.regexp_replace(text, ALTERNATIVE, "\n" + TAG)
     text = F.regexp_replace(F.translate(F.lower(text), "\r", " "), r"\n\s*\n", "\r")
     text = F.regexp_replace(text, r"[.:;](?=\s|$)", "\n")
     text = F.regexp_replace(text, r"[^a-z0-9.\r\n\x{80}-\x{10FFFF}]+", " ")

@@ -67,6 +67,8 @@ WORDINGS = {
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License");',
         "Released under the Apache License, Version 2.0.",
+        "Apache License, Version 2.0",
+        "  Apache License\n  Version 2.0, January 2004",
         "// SPDX-License-Identifier: Apache-2.0",
     ],
     "ApacheObey": ["you may not use this file except in compliance with the License."],
@@ -78,7 +80,7 @@ WORDINGS = {
         "Released under the GNU General Public License, version 3.",
         "/* SPDX-License-Identifier: GPL-3.0-only */",
     ],
-    "MitName": ["Released under the MIT License.", "Licensed under the MIT license.", "SPDX-License-Identifier: MIT"],
+    "MitName": ["Released under the MIT License.", "Licensed under the MIT license.", "MIT License", "The MIT License (MIT)", "SPDX-License-Identifier: MIT"],
     "BsdName": [
         "Released under the BSD 3-Clause License.", "Licensed under the BSD 3-Clause License.", "SPDX-License-Identifier: BSD-3-Clause"
     ],
@@ -136,6 +138,9 @@ def test_names_lead_ins_and_tags_may_vary(docs):
         ("This project is licensed under the MIT License.", ["MIT"]),
         ("This file is\nlicensed under the Apache License, Version 2.0.", ["Apache-2.0"]),
         ("This software is not licensed under the MIT License.", []),
+        ("MIT License\n\nCopyright (c) 2020 Someone", ["MIT"]),
+        ("# SPDX-License-Identifier: (MIT OR Apache-2.0) AND BSD-3-Clause\nx = 1 OR 2", ["MIT", "Apache-2.0", "BSD-3-Clause"]),
+        ("SPDX-License-Identifier: GPL-2.0-or-later OR MIT", ["GPL-2.0-or-later", "MIT"]),
         *((f"// SPDX-License-Identifier: {name}\nint a;", [name]) for name in TAGGED),
     ]
     got = {r.doc_id: r.licences for r in scan_licences(docs([(i, text) for i, (text, _) in enumerate(cases)])).collect()}
