@@ -240,10 +240,8 @@ def object_put(spark, folder) -> DataFrame:
         "body",
         content_type_col(F.col("rel_path")).alias("content_type"),
     )
-    types_path = f"{ws.root}/state/object_types/w=object-put"
-    ws.objects.put_bytes(rows).select("s3_key", "content_type").write.mode("overwrite").parquet(types_path)
-    stored = ws.objects.list_objects(spark, [bucket]).select("s3_key", "size")
-    return stored.join(spark.read.parquet(types_path), "s3_key")
+    ws.log_object_writes(ws.objects.put_bytes(rows), "object-put")
+    return ws.stored_objects([bucket]).select("s3_key", "size", "content_type")
 
 
 # --- sync ----------------------------------------------------------------------------------

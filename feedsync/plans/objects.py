@@ -18,7 +18,7 @@ def bucket_after_publish(ws: Workspace, run_key: str, inventory: DataFrame, buck
 
     A copied file replaces the object that had its key; a failed copy leaves it as it was.
     """
-    copies = ws.spark.read.parquet(f"{ws.run_path(run_key)}/publish/copies")
+    copies = ws.object_writes(run_key)
     copied = copies.filter(F.col("error").isNull() & (F.col("bucket") == bucket)).groupBy("s3_key").agg(F.max("size").alias("size"))
     before = distinct_objects(inventory.filter(F.col("bucket") == bucket)).select("s3_key", "size")
     return before.join(copied, "s3_key", "left_anti").unionByName(copied)

@@ -144,6 +144,10 @@ class Workspace:
     def errors_path(self) -> str:
         return f"{self.root}/state/errors"
 
+    @property
+    def object_writes_path(self) -> str:
+        return f"{self.root}/state/object_writes"
+
     def run_path(self, run_key: str) -> str:
         return f"{self.root}/runs/{run_key}"
 
@@ -188,6 +192,26 @@ class Workspace:
             f"{self.upload_log_path}/w={writer}"
         )
 
+    def log_object_writes(self, stored: DataFrame, writer: str) -> DataFrame:
+        """Store objects and keep what ``put_files`` or ``put_bytes`` says of each; returns these rows."""
+        path = f"{self.object_writes_path}/w={writer}"
+        stored.withColumn("stored_at", F.current_timestamp()).write.mode("overwrite").parquet(path)
+        return self.object_writes(writer)
+
+    def object_writes(self, writer: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.object_writes_path}/w={writer}")
+
+    def stored_objects(self, buckets: list[str]) -> DataFrame:
+        """Every object of the buckets: bucket, s3_key, size, last_modified, content_type.
+
+        Types come from the log of writes, since file systems keep none.  The last write that didn't fail counts;
+        an object that this workspace hasn't written has a null type.
+        """
+        schema = "bucket string, s3_key string, content_type string, error string, stored_at timestamp"
+        written = self._read_log(self.object_writes_path, schema).filter(F.col("error").isNull() & F.col("bucket").isin(buckets))
+        types = written.groupBy("bucket", "s3_key").agg(F.max_by("content_type", "stored_at").alias("content_type"))
+        return self.objects.list_objects(self.spark, buckets).join(types, ["bucket", "s3_key"], "left")
+
     def record_reset(self, reset_at: datetime, writer: str) -> None:
         """Record a full-mode reset: later readers ignore fetch-ledger writes up to reset_at."""
         self.spark.createDataFrame([(reset_at,)], RESET_SCHEMA).write.mode("overwrite").parquet(

@@ -54,7 +54,7 @@ class ObjectStore:
         """Copy landing files to objects, streaming, one result row per input row.
 
         ``rows`` has bucket, s3_key, rel_path and content_type.  A failed copy is returned
-        as an error string for that row only.  Returns bucket, s3_key, rel_path, size, error.
+        as an error string for that row only.  Returns bucket, s3_key, rel_path, size, content_type, error.
         """
         store = self
 
@@ -76,17 +76,17 @@ class ObjectStore:
                 yield pa.RecordBatch.from_pydict(
                     {"bucket": pa.array(d["bucket"], pa.string()), "s3_key": pa.array(d["s3_key"], pa.string()),
                      "rel_path": pa.array(d["rel_path"], pa.string()), "size": pa.array(sizes, pa.int64()),
-                     "error": pa.array(errors, pa.string())}
+                     "content_type": pa.array(d["content_type"], pa.string()), "error": pa.array(errors, pa.string())}
                 )
 
         return rows.select("bucket", "s3_key", "rel_path", "content_type").mapInArrow(
-            put, "bucket string, s3_key string, rel_path string, size long, error string"
+            put, "bucket string, s3_key string, rel_path string, size long, content_type string, error string"
         )
 
     def put_bytes(self, rows: DataFrame) -> DataFrame:
         """Write (bucket, s3_key, body, content_type) rows as objects; returns bucket, s3_key, size, content_type.
 
-        Object stores keep the type as metadata; on a file system the returned rows are its only record.
+        Object stores keep the type as metadata; for file systems, keep the returned rows.
         """
         store = self
 
