@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsync.operators.fetching import fetch_outcomes_full
-from feedsync.operators.selection import publish_plan_full
+from feedsync.operators.selection import for_each_alike, publish_plan_full, runs_planned_alike
 
 VOLUME_COLUMNS = ["fetch_requests", "fetch_bytes", "landed_bytes", "publish_files", "publish_bytes"]
 
@@ -23,10 +23,10 @@ def transfer_volume(runs, missing_lines, fetch_log, landing, upload_log, origin)
         F.sum(F.when(F.col("decision") == "fetch", F.col("length"))).alias("fetch_bytes"),
         F.sum(F.when(F.col("outcome").isin("new", "changed"), F.col("length"))).alias("landed_bytes"),
     )
-    plan = publish_plan_full(runs, landing, upload_log).filter(F.col("status") == "uploaded")
-    published = plan.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("publish_files"), F.sum("length").alias("publish_bytes")
-    )
+    alike = runs_planned_alike(runs)
+    plan = publish_plan_full(alike, landing, upload_log).filter(F.col("status") == "uploaded")
+    totals = plan.groupBy("run_id").agg(F.count(F.lit(1)).alias("publish_files"), F.sum("length").alias("publish_bytes"))
+    published = for_each_alike(totals, alike)
     zero = F.lit(0).cast("long")
     return (
         runs.select("run_id")
