@@ -3,16 +3,20 @@
 import pytest
 from pyspark.sql import functions as F
 
-from feedsync.operators import volume
+from feedsync.operators import selection, volume
 from feedsync.sources.tables import SyncTables
 from tests.conftest import data_dir
 
 
+def _summary(t, runs):
+    return selection.publish_summary(runs, t.landing, t.upload_log)
+
+
 def _volume(t, runs):
     return volume.transfer_volume(runs, t.missing_lines, t.fetch_log, t.landing, t.upload_log, t.origin)
 
 
-@pytest.mark.parametrize("module, query", [(volume, _volume)])
+@pytest.mark.parametrize("module, query", [(selection, _summary), (volume, _volume)])
 def test_equal_runs_share_a_plan(spark, monkeypatch, module, query):
     t = SyncTables(spark, data_dir("sf0.01"))
     one = t.runs.filter("run_id = 2")
