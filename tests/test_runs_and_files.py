@@ -13,6 +13,6 @@ def _shuffled_by_run(df) -> list[str]:
     return re.findall(r"Exchange hashpartitioning\([^()]*\brun_id#[^()]*\brel_path#[^()]*\)", plan)
 
 
-@pytest.mark.parametrize("query", [jobs.object_key, jobs.publish_selection, jobs.publish_plan], ids=lambda q: q.__name__)
+@pytest.mark.parametrize("query", [jobs.object_key, jobs.publish_selection, jobs.publish_plan, jobs.glob_include, jobs.glob_exclude], ids=lambda q: q.__name__)
 def test_rows_of_run_and_file_are_not_shuffled(spark, query):
     assert not _shuffled_by_run(query(spark, data_dir("sf0.01")))
