@@ -35,7 +35,7 @@ def _rows_and_shuffled_bytes(df) -> tuple[int, int]:
     return rows, written
 
 
-@pytest.mark.parametrize("query", [selection.publish_selection], ids=lambda q: q.__name__)
+@pytest.mark.parametrize("query", [selection.publish_selection, selection.glob_include], ids=lambda q: q.__name__)
 def test_a_file_is_not_shuffled_with_its_runs_when_each_has_patterns_of_its_own(spark, query):
     runs = spark.createDataFrame([run(i, exclude=[f"feed_{i}_*"]) for i in range(400)], SCHEMAS["sync_runs"])
     files = spark.createDataFrame([(f"a/{i}.parquet", i) for i in range(1000)], "rel_path string, length long")
